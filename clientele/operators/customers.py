@@ -16,6 +16,13 @@ from clientele.functions.stats import bin_by_edges, exact_quantiles, most_freque
 
 CUSTOMER = ["company_id", "customer_key"]
 
+ROLLUP_COLUMNS = [
+    "company_id", "customer_key", "customer_name", "total_orders", "first_order_day", "last_order_day",
+    "total_sales", "total_profit", "total_quantity", "avg_discount", "unique_products",
+    "preferred_category", "preferred_sub_category", "total_returns", "total_support_contacts",
+    "avg_satisfaction", "promotion_rate",
+]
+
 
 def customer_rollup(clean: DataFrame) -> DataFrame:
     """One row per customer with order, sales, product and service totals."""
@@ -35,15 +42,11 @@ def customer_rollup(clean: DataFrame) -> DataFrame:
         F.sum("support_contacts").alias("total_support_contacts"),
         F.avg(sat).alias("avg_satisfaction"),
         F.avg(promo).alias("promotion_rate"),
+        # Most frequent value, smallest on ties; the buffer holds one count per distinct value.
+        F.mode("category", True).alias("preferred_category"),
+        F.mode("sub_category", True).alias("preferred_sub_category"),
     )
-    cat = most_frequent(clean, CUSTOMER, "category", alias="preferred_category")
-    sub = most_frequent(clean, CUSTOMER, "sub_category", alias="preferred_sub_category")
-    return totals.join(cat, CUSTOMER, "left").join(sub, CUSTOMER, "left").select(
-        "company_id", "customer_key", "customer_name", "total_orders", "first_order_day", "last_order_day",
-        "total_sales", "total_profit", "total_quantity", "avg_discount", "unique_products",
-        "preferred_category", "preferred_sub_category", "total_returns", "total_support_contacts",
-        "avg_satisfaction", "promotion_rate",
-    )
+    return totals.select(*ROLLUP_COLUMNS)
 
 
 def company_as_of(clean: DataFrame) -> DataFrame:

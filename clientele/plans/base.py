@@ -1,27 +1,78 @@
-"""Shared lazy building blocks of the jobs: raw tables to the customer table."""
+"""Shared building blocks of the jobs: raw tables to the customer table.
+
+A :class:`Workspace` belongs to one job run.  It builds each shared table once
+and cuts the lineage of the customer-grain tables with an eager
+``checkpoint()`` into the cluster's checkpoint folder: later steps (quantile
+size checks, joins, several summaries) read the written table instead of
+re-running the clean-and-roll-up plan, and a lost executor does not force a
+recomputation from the raw lines.
+"""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clientele.operators import cleaning, customers
+from clientele.operators import churn, cleaning, customers, value, views
+from clientele.session import scratch_path
 from clientele.sources.tables import read_table
 
 
-def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+class Workspace:
+    """Lazily built shared tables of one job run over ``data_dir``."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+        self.spark = spark
+        self.data_dir = data_dir
+        self.materialize = materialize
+
+    def raw(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name)
+
+    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once below the shared folder and continue from the written table."""
+        if not self.materialize:
+            return df
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    @cached_property
+    def clean(self) -> DataFrame:
+        """Clean order lines of every upload."""
+        return cleaning.clean_order_lines(self.raw("order_lines"))
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        """Roll-up plus behaviour metrics, one row per customer."""
+        lines = self.clean
+        return self._cut(customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines)), "customers")
 
+    @property
+    def rollup(self) -> DataFrame:
+        """The customer roll-up columns."""
+        return self.metrics.select(*customers.ROLLUP_COLUMNS)
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean order lines of every upload."""
-    return cleaning.clean_order_lines(raw(spark, data_dir, "order_lines"))
+    @cached_property
+    def bootstrap(self) -> DataFrame:
+        return customers.bootstrap_clv(self.metrics)
 
+    def predicted(self, **params) -> DataFrame:
+        """Predicted CLV under non-default parameters (not shared)."""
+        return value.predicted_clv(self.metrics, **params)
 
-def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.customer_rollup(clean(spark, data_dir))
+    @cached_property
+    def clv(self) -> DataFrame:
+        """Predicted, discounted and capped CLV with tier (12 months at 10 %)."""
+        return self._cut(value.predicted_clv(self.metrics), "clv")
 
+    @cached_property
+    def scores(self) -> DataFrame:
+        """Formula churn score per customer."""
+        return churn.churn_score(self.metrics, self.clv)
 
-def metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll-up plus behaviour metrics, one row per customer."""
-    lines = clean(spark, data_dir)
-    return customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
+    @cached_property
+    def c360(self) -> DataFrame:
+        """The customer-360 table."""
+        return self._cut(views.customer_360(self.metrics, self.bootstrap, self.clv, self.scores), "customer_360")
