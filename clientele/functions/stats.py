@@ -168,3 +168,27 @@ def most_frequent(df: DataFrame, keys: Sequence[str], value: str, alias: str | N
     if count_alias:
         cols.append((-F.col("_best._neg")).alias(count_alias))
     return best.select(*cols)
+
+
+def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """1-based position of every row inside its group of ``keys`` in ``order``.
+
+    ``order`` must make rows unique inside a group.  Instead of one window
+    task per group, rows are range-partitioned and sorted on
+    ``(keys, order)``; each partition numbers its rows locally, and a small
+    per-(partition, group) count table gives each partition's offset.
+    """
+    keys = list(keys)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k) for k in keys] + [_c(o) for o in order]
+    ranged = (
+        df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+        .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+    )
+    firsts = ranged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = firsts.withColumn("_off", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
+    return ranged.join(offsets.select("_pid", *keys, "_first", "_off"), ["_pid", *keys]).withColumn(
+        name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    ).drop("_pid", "_mid", "_first", "_off")
