@@ -7,6 +7,7 @@ aggregates and joined back by ``company_id``.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -202,3 +203,193 @@ def lift_by_quartile(pairs: DataFrame, actual: str, predicted: str) -> DataFrame
         "company_id", "quartile", "actual_sum", "actual_mean", "customers",
         safe_div(100.0 * F.col("actual_sum"), F.col("_t")).alias("pct_of_total"),
     ).withColumn("lift", F.col("pct_of_total") / 25.0)
+
+
+# ---------------------------------------------------------------- spend model and profiles
+
+GRID_POINTS = 25
+
+
+def _log_grid(lo: float = 0.01, hi: float = 100.0, n: int = GRID_POINTS) -> list[float]:
+    return [float(x) for x in np.geomspace(lo, hi, n)]
+
+
+def gamma_gamma_grid(metrics: DataFrame, points: int = GRID_POINTS) -> DataFrame:
+    """Grid search of (p, q, v) in [0.01, 100]^3 maximising the project's spend objective per company.
+
+    Objective over customers with order value m > 0 and frequency f > 0:
+    ``sum(ln p + ln q - (p + f) ln(v + m) + p ln m)``.  For each v it needs
+    only ``sum ln(v + m)``, ``sum f ln(v + m)``, ``sum ln m`` and the count, so
+    the customer table is aggregated once per v; the (p, q) search runs on those
+    few sums.  The q term grows without bound, so q ends on its upper edge; the
+    fit is a diagnostic, as in the product it came from.
+    """
+    grid = _log_grid(n=points)
+    valid = metrics.where((F.col("avg_order_value") > 0) & (F.col("frequency") > 0)).select(
+        "company_id", F.col("avg_order_value").alias("m"), F.col("frequency").cast("double").alias("f"))
+    per_v = valid.select("company_id", "m", "f", F.explode(F.array(*[F.lit(v) for v in grid])).alias("v")).groupBy(
+        "company_id", "v").agg(F.count(F.lit(1)).alias("n"), F.sum(F.log(F.col("v") + F.col("m"))).alias("s1"),
+                               F.sum(F.col("f") * F.log(F.col("v") + F.col("m"))).alias("s2"),
+                               F.sum(F.log("m")).alias("s3"))
+    pq = F.array(*[F.struct(F.lit(p).alias("p"), F.lit(q).alias("q")) for p in grid for q in grid])
+    ll = (F.col("n") * (F.log("_pq.p") + F.log("_pq.q")) - F.col("_pq.p") * F.col("s1") - F.col("s2")
+          + F.col("_pq.p") * F.col("s3"))
+    cand = per_v.select("company_id", "v", "n", "s1", "s2", "s3", F.explode(pq).alias("_pq")).withColumn("ll", ll)
+    best = cand.groupBy("company_id").agg(F.max_by(F.struct("_pq.p", "_pq.q", "v", "ll", "n"), "ll").alias("_b"))
+    return best.select("company_id", F.col("_b.p").alias("p"), F.col("_b.q").alias("q"), F.col("_b.v").alias("v"),
+                       F.col("_b.ll").alias("log_likelihood"), F.col("_b.n").alias("customers_used"))
+
+
+def expected_transaction(metrics: DataFrame, params: DataFrame) -> DataFrame:
+    """Expected average order value per customer from the fitted (p, v), frequency f and spend m.
+
+    ``(m + v)(p + f) / (p + f + 1) - v``; without a fit for the company,
+    ``m (1 + 1 / (f + 1))``.
+    """
+    j = metrics.select(*CUSTOMER, F.col("frequency").cast("double").alias("f"), F.col("avg_order_value").alias("m")) \
+        .join(params.select("company_id", "p", "v"), "company_id", "left")
+    fitted = (F.col("m") + F.col("v")) * (F.col("p") + F.col("f")) / (F.col("p") + F.col("f") + 1) - F.col("v")
+    fallback = F.col("m") * (1 + 1 / (F.col("f") + 1))
+    return j.select(*CUSTOMER, F.col("f").alias("frequency"), F.col("m").alias("avg_order_value"),
+                    F.when(F.col("p").isNotNull(), fitted).otherwise(fallback).alias("expected_order_value"),
+                    F.col("p").isNotNull().alias("from_fit"))
+
+
+# How a company's business type and its customers' pattern shift the CLV horizon
+# (months) and the annual discount rate; horizon is then limited to 6-60 months
+# and the rate to 5-20 %.  B2B keeps natural high-value outliers (no cap).
+BUSINESS_HORIZON_SHIFT = {"subscription": 12, "saas": 12, "b2b": 24}
+BUSINESS_RATE_SHIFT = {"retail": 0.02, "ecommerce": 0.02, "e-commerce": 0.02, "subscription": -0.02, "saas": -0.02}
+PATTERN_HORIZON_SHIFT = {"Standard": 0, "Loyal": 12, "High Churn": -6}
+PATTERN_RATE_SHIFT = {"Standard": 0.0, "Loyal": -0.02, "High Churn": 0.05}
+
+
+def _lookup(mapping: dict, key: F.Column, default) -> F.Column:
+    expr = F.lit(default)
+    for k, v in mapping.items():
+        expr = F.when(key == k, F.lit(v)).otherwise(expr)
+    return expr
+
+
+def clv_profiles(metrics: DataFrame, companies: DataFrame, base_horizon: int = 12, base_rate: float = 0.1) -> DataFrame:
+    """CLV of every customer under each customer pattern of its company's business profile.
+
+    The discount factor ``(1/h) sum_{i=1..h} (1 + r)^-i`` is evaluated in closed
+    form per row, since horizon and rate differ by profile.
+    """
+    bt = F.lower(F.trim("business_type"))
+    profiles = companies.select("company_id", "business_type", F.explode(F.array(*[
+        F.lit(p) for p in PATTERN_HORIZON_SHIFT])).alias("customer_pattern"))
+    pattern = F.col("customer_pattern")
+    horizon = F.least(F.greatest(F.lit(base_horizon) + _lookup(BUSINESS_HORIZON_SHIFT, bt, 0)
+                                 + _lookup(PATTERN_HORIZON_SHIFT, pattern, 0), F.lit(6)), F.lit(60))
+    rate = F.least(F.greatest(F.lit(base_rate) + _lookup(BUSINESS_RATE_SHIFT, bt, 0.0)
+                              + _lookup(PATTERN_RATE_SHIFT, pattern, 0.0), F.lit(0.05)), F.lit(0.2))
+    profiles = profiles.select("company_id", "business_type", "customer_pattern", horizon.alias("horizon_months"),
+                               F.round(rate, 10).alias("annual_rate"),
+                               F.when(bt == "b2b", "none").otherwise("cap").alias("outlier_handling"))
+    q = exact_quantiles(metrics, ["company_id"], {"_fq": "frequency", "_aq": "avg_order_value"}, [0.25, 0.75])
+    f_lo, f_hi = _fence(F.col("_fq"))
+    a_lo, a_hi = _fence(F.col("_aq"))
+    f = F.greatest(F.least(F.greatest(F.col("frequency").cast("double"), f_lo), f_hi), F.lit(1.0))
+    a = F.greatest(F.least(F.greatest(F.col("avg_order_value"), a_lo), a_hi), F.lit(0.01))
+    rate_m = F.pow(1 + F.col("annual_rate"), 1.0 / 12) - 1
+    h = F.col("horizon_months")
+    factor = (1 - F.pow(1 + rate_m, -h)) / (rate_m * h)
+    nominal = F.greatest(a * f * 365.0 / F.greatest(F.col("tenure_days"), F.lit(30)) * (h / 12.0), F.lit(0.0))
+    base = metrics.join(q.select("company_id", "_fq", "_aq"), "company_id").join(profiles, "company_id").select(
+        *CUSTOMER, "business_type", "customer_pattern", "horizon_months", "annual_rate", "outlier_handling",
+        nominal.alias("_nominal"), (nominal * factor).alias("_adjusted"))
+    p99 = exact_quantiles(base, ["company_id", "customer_pattern"], {"_p": "_adjusted"}, [0.99]).select(
+        "company_id", "customer_pattern", F.col("_p")[0].alias("_p99"))
+    capped = F.col("outlier_handling") == "cap"
+    return base.join(p99, ["company_id", "customer_pattern"]).select(
+        *CUSTOMER, "business_type", "customer_pattern", "horizon_months", "annual_rate", "outlier_handling",
+        F.when(capped, F.least("_nominal", "_p99")).otherwise(F.col("_nominal")).alias("predicted_clv"),
+        F.when(capped, F.least("_adjusted", "_p99")).otherwise(F.col("_adjusted")).alias("clv_adjusted"))
+
+
+# ---------------------------------------------------------------- evaluation and report
+
+# Quality targets of the CLV evaluation.
+MAPE_TARGET_PCT = 20.0
+R2_TARGET = 0.6
+TOP20_SHARE_RANGE = (0.40, 0.60)
+
+
+def clv_evaluation(pairs: DataFrame) -> DataFrame:
+    """Predicted against observed value per company: error metrics, lift by quartile, top-20 % calibration.
+
+    ``pairs`` holds (company_id, customer_key, predicted, actual).  One row per
+    company and metric with the target where one applies.
+    """
+    err = error_metrics(pairs, "actual", "predicted", ["company_id"])
+    lift = lift_by_quartile(pairs.withColumnRenamed("predicted", "_pred"), "actual", "_pred")
+    t20 = exact_quantiles(pairs, ["company_id"], {"_t": "predicted"}, [0.8]).select("company_id", F.col("_t")[0].alias("_t"))
+    share = pairs.join(t20, "company_id").groupBy("company_id").agg(
+        F.try_divide(F.sum(F.when(F.col("predicted") >= F.col("_t"), F.col("actual")).otherwise(0.0)),
+                     F.sum("actual")).alias("top20_actual_share"))
+
+    def row(metric: str, value: F.Column, target: F.Column, meets: F.Column) -> F.Column:
+        return F.struct(F.lit(metric).alias("metric"), value.cast("double").alias("value"),
+                        target.cast("string").alias("target"), meets.alias("meets_target"))
+
+    lo, hi = TOP20_SHARE_RANGE
+    e = err.join(share, "company_id", "left").select("company_id", F.explode(F.array(
+        row("mae", F.col("mae"), F.lit(None), F.lit(None).cast("boolean")),
+        row("rmse", F.col("rmse"), F.lit(None), F.lit(None).cast("boolean")),
+        row("mape_pct", F.col("mape_pct"), F.lit(f"<= {MAPE_TARGET_PCT}"), F.col("mape_pct") <= MAPE_TARGET_PCT),
+        row("correlation", F.col("correlation"), F.lit(None), F.lit(None).cast("boolean")),
+        row("r2", F.col("r2"), F.lit(f">= {R2_TARGET}"), F.col("r2") >= R2_TARGET),
+        row("top20_actual_share", F.col("top20_actual_share"), F.lit(f"{lo}-{hi}"),
+            F.col("top20_actual_share").between(lo, hi)),
+    )).alias("_r")).select("company_id", "_r.*")
+    lifts = lift.select("company_id", F.concat(F.lit("lift_q"), F.col("quartile").cast("string")).alias("metric"),
+                        F.col("lift").alias("value"), F.lit(None).cast("string").alias("target"),
+                        F.lit(None).cast("boolean").alias("meets_target"))
+    return e.unionByName(lifts)
+
+
+def holdout_pairs(clean: DataFrame, horizon_days: int = 365) -> tuple[DataFrame, DataFrame]:
+    """Lines before each company's last ``horizon_days`` (to predict from) and actual sales after, per customer."""
+    last = clean.groupBy("company_id").agg(F.max("order_day").alias("_last"))
+    tagged = clean.join(last, "company_id").withColumn("_cut", F.date_sub("_last", horizon_days))
+    before = tagged.where(F.col("order_day") <= F.col("_cut")).drop("_last", "_cut")
+    after = tagged.where(F.col("order_day") > F.col("_cut")).groupBy(*CUSTOMER).agg(F.sum("sales").alias("actual"))
+    return before, after
+
+
+def clv_report(clv: DataFrame, scores: DataFrame, tiers: DataFrame, pareto: DataFrame) -> DataFrame:
+    """Per company: summary figures, tier contributions, Pareto shares, high-value customers at risk and fired rules.
+
+    Long form (company_id, section, item, value, fired) so every part of the
+    report is one row.
+    """
+    j = clv.join(scores.select(*CUSTOMER, "churn_score"), CUSTOMER, "left")
+    hv = (F.col("value_tier") == "Premium") & (F.col("churn_score") > 0.5)
+    s = j.groupBy("company_id").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("clv_adjusted").alias("total_clv"),
+        F.avg("clv_adjusted").alias("mean_clv"), F.median("clv_adjusted").alias("median_clv"),
+        F.count(F.when(hv, 1)).alias("hv_at_risk"), F.coalesce(F.sum(F.when(hv, F.col("clv_adjusted"))), F.lit(0.0)).alias("hv_value"),
+        (100.0 * F.avg((F.col("value_tier") == "Premium").cast("double"))).alias("premium_pct"),
+        (100.0 * F.avg((F.col("value_tier") == "Low").cast("double"))).alias("low_pct"))
+    s = s.join(pareto.select("company_id", "share_top10", "share_top20"), "company_id", "left")
+
+    def item(section: str, name: str, value: F.Column, fired: F.Column | None = None) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(name).alias("item"), value.cast("double").alias("value"),
+                        (fired if fired is not None else F.lit(None).cast("boolean")).alias("fired"))
+
+    summary = s.select("company_id", F.explode(F.array(
+        item("summary", "customers", F.col("customers")), item("summary", "total_clv", F.col("total_clv")),
+        item("summary", "mean_clv", F.col("mean_clv")), item("summary", "median_clv", F.col("median_clv")),
+        item("pareto", "share_top10", F.col("share_top10")), item("pareto", "share_top20", F.col("share_top20")),
+        item("high_value_at_risk", "customers", F.col("hv_at_risk")),
+        item("high_value_at_risk", "value", F.col("hv_value")),
+        item("rule", "retain_high_value_at_risk", F.col("hv_at_risk"), F.col("hv_at_risk") > 0),
+        item("rule", "grow_premium_share", F.col("premium_pct"), F.col("premium_pct") < 10),
+        item("rule", "develop_low_tier", F.col("low_pct"), F.col("low_pct") > 40),
+        item("rule", "reduce_concentration", F.col("share_top10"), F.coalesce(F.col("share_top10") > 0.8, F.lit(False))),
+    )).alias("_r")).select("company_id", "_r.*")
+    tier_rows = tiers.select("company_id", F.lit("tier_share_pct").alias("section"), F.col("value_tier").alias("item"),
+                             F.col("share_pct").alias("value"), F.lit(None).cast("boolean").alias("fired"))
+    return summary.unionByName(tier_rows)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clientele.operators import value
+from clientele.operators import customers, value
 from clientele.plans import base
 
 
@@ -58,3 +59,45 @@ def monthly_forecast_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     """Expected monthly revenue per value tier."""
     ws = base.Workspace(spark, data_dir)
     return value.monthly_forecast_by_segment(ws.clv)
+
+
+def gamma_gamma_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grid fit of the spend model's (p, q, v) per company."""
+    ws = base.Workspace(spark, data_dir)
+    return value.gamma_gamma_grid(ws.metrics)
+
+
+def expected_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected average order value per customer from the fitted spend model."""
+    ws = base.Workspace(spark, data_dir)
+    return value.expected_transaction(ws.metrics, value.gamma_gamma_grid(ws.metrics))
+
+
+def clv_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV under every customer pattern of each company's business profile."""
+    ws = base.Workspace(spark, data_dir)
+    return value.clv_profiles(ws.metrics, ws.raw("companies"))
+
+
+def clv_evaluation(spark: SparkSession, data_dir: str, horizon_days: int = 365) -> DataFrame:
+    """Out-of-time check: CLV predicted from lines before the last year against that year's actual sales."""
+    ws = base.Workspace(spark, data_dir)
+    before, after = value.holdout_pairs(ws.clean, horizon_days)
+    m = customers.customer_metrics(customers.customer_rollup(before), customers.company_as_of(before))
+    pred = value.predicted_clv(m, horizon_months=12, outlier_handling="none")
+    pairs = pred.select("company_id", "customer_key", F.col("predicted_clv").alias("predicted")).join(
+        after, ["company_id", "customer_key"], "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    return value.clv_evaluation(pairs)
+
+
+def clv_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CLV report per company in long form."""
+    ws = base.Workspace(spark, data_dir)
+    return value.clv_report(ws.clv, ws.scores, value.tier_value_summary(ws.clv), value.pareto_share(ws.clv))
+
+
+def clv_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CLV job's customer table: predicted and adjusted CLV, tier, segment and top flag."""
+    ws = base.Workspace(spark, data_dir)
+    seg = value.clv_segments(ws.clv)
+    return ws.clv.join(seg, ["company_id", "customer_key"])
