@@ -257,3 +257,23 @@ def customer_category_spend(clean: DataFrame) -> DataFrame:
     totals = clean.groupBy(*CUSTOMER).agg(F.sum("sales").alias("_total"))
     return per_cat.join(totals, CUSTOMER).select(
         *CUSTOMER, "category", "lines", "amount", safe_div("amount", "_total").alias("share"))
+
+
+def customer_features(clean: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The upload-time wide customer table: roll-up, behaviour, RFM, seasonality, activity,
+    regional spend, rule labels, bootstrap CLV, value tier and top category, one row per customer."""
+    rfm = rfm_scores(metrics).select(*CUSTOMER, "r_score", "f_score", "m_score", "rfm_total",
+                                     F.col("segment").alias("rfm_segment"))
+    parts = [
+        rfm,
+        purchase_seasonality(clean).select(*CUSTOMER, "seasonality"),
+        recent_activity_change(clean, metrics).select(*CUSTOMER, "activity_change", "reduced_activity"),
+        region_relative_spend(clean, metrics).select(*CUSTOMER, "primary_region", "relative_spend"),
+        churn_labels(metrics),
+        bootstrap_clv(metrics),
+        top_category_per_customer(clean).select(*CUSTOMER, "top_category"),
+    ]
+    out = metrics
+    for p in parts:
+        out = out.join(p, CUSTOMER, "left")
+    return out

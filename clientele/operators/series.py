@@ -13,8 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ONE_DAY = F.expr("INTERVAL 1 DAY")
-ONE_MONTH = F.expr("INTERVAL 1 MONTH")
 
 
 def day_totals(clean: DataFrame) -> DataFrame:

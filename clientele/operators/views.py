@@ -131,3 +131,11 @@ def signup_cohort_clv(clean: DataFrame, c360: DataFrame) -> DataFrame:
         "cohort", F.date_format(F.coalesce("_signup", "first_order_day"), "yyyy-MM"))
     return j.groupBy("company_id", "cohort").agg(
         F.count(F.lit(1)).alias("customers"), F.avg("clv").alias("mean_clv"), F.sum("clv").alias("total_clv"))
+
+
+EXPORT_COLUMNS = ["company_id", "customer_key", "customer_name", "clv", "value_tier", "churn_score", "risk_category"]
+
+
+def export_rows(c360: DataFrame) -> DataFrame:
+    """The customer-360 columns written by the CSV export."""
+    return c360.select(*EXPORT_COLUMNS)
