@@ -22,10 +22,12 @@ from clientele.sources.tables import read_table
 class Workspace:
     """Lazily built shared tables of one job run over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, clean: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
+        if clean is not None:
+            self.__dict__["clean"] = clean
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -14,14 +14,13 @@ Layout below ``out_dir``:
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, customers, logs, ml, profiling, series, signals, views
 from clientele.plans import base, model_jobs
-from clientele.sources import store
+from clientele.sources import fs, store
 
 
 def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -31,15 +30,15 @@ def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> D
     """
     ws = base.Workspace(spark, data_dir)
     raw = ws.raw("order_lines")
-    store.write_partitioned(cleaning.clean_order_lines(raw), os.path.join(out_dir, "clean_lines"), ["company_id"])
-    store.write_partitioned(cleaning.rejected_order_lines(raw), os.path.join(out_dir, "rejected_lines"), ["company_id"])
-    return spark.read.parquet(os.path.join(out_dir, "clean_lines"))
+    store.write_partitioned(cleaning.clean_order_lines(raw), fs.join(out_dir, "clean_lines"), ["company_id"])
+    store.write_partitioned(cleaning.rejected_order_lines(raw), fs.join(out_dir, "rejected_lines"), ["company_id"])
+    return spark.read.parquet(fs.join(out_dir, "clean_lines"))
 
 
 def run_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the wide customer table partitioned by company."""
     ws = base.Workspace(spark, data_dir)
-    path = os.path.join(out_dir, "customers")
+    path = fs.join(out_dir, "customers")
     store.write_partitioned(customers.customer_features(ws.clean, ws.metrics), path, ["company_id"])
     return spark.read.parquet(path)
 
@@ -54,17 +53,17 @@ def run_register_uploads(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     uploads, lines = ws.raw("uploads"), ws.raw("order_lines")
     usable = profiling.usable_uploads(uploads, profiling.validate_uploads(uploads, lines)).select("upload_id")
     kept = lines.join(usable, "upload_id", "left_semi")
-    store.write_partitioned(kept, os.path.join(out_dir, "uploads"), ["company_id", "upload_id"])
+    store.write_partitioned(kept, fs.join(out_dir, "uploads"), ["company_id", "upload_id"])
     catalog = profiling.column_catalog(uploads, kept)
-    store.write_partitioned(catalog, os.path.join(out_dir, "upload_catalog"), ["company_id", "upload_id"])
-    return spark.read.parquet(os.path.join(out_dir, "upload_catalog"))
+    store.write_partitioned(catalog, fs.join(out_dir, "upload_catalog"), ["company_id", "upload_id"])
+    return spark.read.parquet(fs.join(out_dir, "upload_catalog"))
 
 
 def run_alert_settings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the merged alert settings as a new version of the settings table."""
     ws = base.Workspace(spark, data_dir)
     cur = logs.alert_settings_current(ws.raw("companies"), ws.raw("alert_setting_changes"))
-    path = os.path.join(out_dir, "alert_settings")
+    path = fs.join(out_dir, "alert_settings")
     store.write_version(cur, path)
     return store.read_version(spark, path)
 
@@ -73,7 +72,7 @@ def run_clv_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     """Predict CLV and append it to the analysis store as type clv."""
     ws = base.Workspace(spark, data_dir)
     clv = ws.clv
-    store.append_analysis(spark, os.path.join(out_dir, "analyses"), "clv", clv,
+    store.append_analysis(spark, fs.join(out_dir, "analyses"), "clv", clv,
                           ["customer_key", "predicted_clv", "clv_adjusted", "monthly_forecast", "value_tier"],
                           {"horizon_months": 12, "discount_rate": 0.1})
     return clv
@@ -85,7 +84,7 @@ def run_sales_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     fc = series.sales_forecast(series.series_input(ws.clean))
     trend = series.forecast_trend(fc).select("company_id", F.col("growth_pct").alias("growth_rate"), "volatility")
     rows = fc.join(trend, "company_id")
-    store.append_analysis(spark, os.path.join(out_dir, "analyses"), "sales_forecast", rows,
+    store.append_analysis(spark, fs.join(out_dir, "analyses"), "sales_forecast", rows,
                           ["day", "forecast", "lower_bound", "upper_bound", "growth_rate", "volatility"])
     return fc
 
@@ -95,12 +94,12 @@ def run_churn_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     ws = base.Workspace(spark, data_dir)
     feats = model_jobs._features(ws)
     model = ml.fit_churn_model(feats)
-    model.write().overwrite().save(os.path.join(out_dir, "models", "churn"))
+    model.write().overwrite().save(fs.join(out_dir, "models", "churn"))
     scored = ml.score_churn(model, feats)
-    ml.classification_metrics(scored).write.mode("overwrite").parquet(os.path.join(out_dir, "churn_metrics"))
+    ml.classification_metrics(scored).write.mode("overwrite").parquet(fs.join(out_dir, "churn_metrics"))
     spark.createDataFrame(ml.feature_importance(model), "position int, feature string, importance double") \
-        .write.mode("overwrite").parquet(os.path.join(out_dir, "churn_importance"))
-    store.append_analysis(spark, os.path.join(out_dir, "analyses"), "churn", scored,
+        .write.mode("overwrite").parquet(fs.join(out_dir, "churn_importance"))
+    store.append_analysis(spark, fs.join(out_dir, "analyses"), "churn", scored,
                           ["customer_key", "churn_probability", "predicted_churn", "risk_category"])
     return scored
 
@@ -109,7 +108,7 @@ def run_export_customer_features(spark: SparkSession, data_dir: str, out_dir: st
     """Export the customer table as CSV with a header, one folder per company, as a new complete version."""
     ws = base.Workspace(spark, data_dir)
     rows = views.export_rows(ws.c360)
-    path = os.path.join(out_dir, "exports", "customers")
+    path = fs.join(out_dir, "exports", "customers")
     store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options={"header": "true"})
     return rows
 
@@ -133,7 +132,7 @@ def run_alerts(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetim
         sales, "sales", F.struct("current_sales", "previous_sales", "change_amount",
                                  F.col("decline_pct").alias("decline_percentage"), "current_month", "previous_month",
                                  "factors"), F.col("decline_pct") / 100.0))
-    rows.write.mode("append").partitionBy("company_id").parquet(os.path.join(out_dir, "alert_log"))
+    rows.write.mode("append").partitionBy("company_id").parquet(fs.join(out_dir, "alert_log"))
     return rows
 
 
@@ -147,7 +146,7 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
     change = logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))
     change.select("company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),
                   F.lit(now).cast("timestamp_ntz").alias("recorded_at")) \
-        .write.mode("append").parquet(os.path.join(out_dir, "metric_snapshots"))
+        .write.mode("append").parquet(fs.join(out_dir, "metric_snapshots"))
     recs = ws.raw("recommendations")
     spike = signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles"))
     new_recs = spike.select(
@@ -164,5 +163,5 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
         "outcome_recorded_at", F.when(F.col("_new_outcome").isNotNull(), F.lit(now).cast("timestamp_ntz"))
         .otherwise(F.col("outcome_recorded_at"))).withColumn(
         "outcome", F.coalesce("_new_outcome", "outcome")).drop("_new_outcome").select(*recs.columns)
-    store.write_version(updated.unionByName(new_recs), os.path.join(out_dir, "recommendations"))
+    store.write_version(updated.unionByName(new_recs), fs.join(out_dir, "recommendations"))
     return result

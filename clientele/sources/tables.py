@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from clientele.sources import fs
 from clientele.sources.schemas import SCHEMAS
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of table ``name`` below ``data_dir`` (a file or a folder of files)."""
-    single = os.path.join(data_dir, f"{name}.parquet")
-    return single if os.path.exists(single) or "://" in data_dir else os.path.join(data_dir, name)
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of table ``name`` below ``data_dir``: ``<name>.parquet`` (file or folder), else ``<name>/``."""
+    single = fs.join(data_dir, f"{name}.parquet")
+    return single if fs.exists(spark, single) else fs.join(data_dir, name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; filters and projections push into the scan."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
