@@ -179,3 +179,52 @@ def cap_sales_outliers(clean: DataFrame) -> DataFrame:
     return clean.select("company_id", "order_id", "product_key", "sales").join(q, "company_id").withColumn(
         "sales_capped", F.least(F.greatest("sales", "lower_fence"), "upper_fence")
     )
+
+
+def _sql_day(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({col}, '%Y-%m-%d') AS DATE) END")
+
+
+# Reference SQL (DuckDB) of the clean line table over the raw ``order_lines`` view.
+CLEAN_ORDER_LINES_SQL = f"""
+WITH typed AS (
+  SELECT company_id,
+         regexp_replace(lower(customer_id), '[^a-z0-9]', '', 'g') AS customer_key,
+         customer_name, order_id,
+         regexp_replace(lower(product_id), '[^a-z0-9-]', '', 'g') AS product_key,
+         {_sql_day('order_date')} AS order_day,
+         {_sql_day('ship_date')} AS ship_day,
+         coalesce(CASE WHEN isnan(sales) THEN NULL ELSE sales END, 0.0) AS sales,
+         coalesce(quantity, 1) AS quantity,
+         coalesce(CASE WHEN isnan(discount) THEN NULL ELSE discount END, 0.0) AS discount,
+         coalesce(CASE WHEN isnan(profit) THEN NULL ELSE profit END,
+                  coalesce(CASE WHEN isnan(sales) THEN NULL ELSE sales END, 0.0) * 0.2) AS profit,
+         coalesce(num_of_returns, 0) AS num_of_returns,
+         coalesce(support_contacts, 0) AS support_contacts,
+         satisfaction_score, promotion_response,
+         coalesce(lower(trim(category)), 'unknown') AS category,
+         coalesce(lower(trim(sub_category)), 'unknown') AS sub_category,
+         lower(trim(region)) AS region, lower(trim(segment)) AS segment,
+         lower(trim(marketing_channel)) AS marketing_channel,
+         {_sql_day('signup_date')} AS signup_day,
+         nullif(regexp_replace(postal_code, '[^0-9]', '', 'g'), '') AS postal_digits,
+         upload_id, file_row, loaded_at
+  FROM order_lines
+)
+SELECT {", ".join(CLEAN_COLUMNS)}
+FROM typed
+WHERE customer_key IS NOT NULL AND customer_key <> '' AND order_day IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY company_id, order_id, product_key
+                           ORDER BY loaded_at, upload_id, file_row) = 1
+"""
+
+# Reference SQL of the per-company interquartile clip of clean line amounts.
+CAP_SALES_OUTLIERS_SQL = f"""
+WITH clean AS ({CLEAN_ORDER_LINES_SQL}),
+q AS (SELECT company_id, quantile_cont(sales, 0.25) AS q1, quantile_cont(sales, 0.75) AS q3 FROM clean GROUP BY 1)
+SELECT c.company_id, c.order_id, c.product_key, c.sales,
+       q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence,
+       least(greatest(c.sales, q1 - 1.5 * (q3 - q1)), q3 + 1.5 * (q3 - q1)) AS sales_capped
+FROM clean c JOIN q USING (company_id)
+"""

@@ -277,3 +277,145 @@ def customer_features(clean: DataFrame, metrics: DataFrame) -> DataFrame:
     for p in parts:
         out = out.join(p, CUSTOMER, "left")
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_CLEAN_CTE = "clean AS ({clean})"
+
+# Reference SQL of the customer roll-up.
+CUSTOMER_ROLLUP_SQL = """
+WITH clean AS ({clean}),
+modes AS (
+  SELECT company_id, customer_key,
+         arg_min(category, (-n_cat, category)) FILTER (WHERE kind = 'c') AS preferred_category,
+         arg_min(category, (-n_cat, category)) FILTER (WHERE kind = 's') AS preferred_sub_category
+  FROM (SELECT company_id, customer_key, 'c' AS kind, category, count(*) AS n_cat FROM clean GROUP BY ALL
+        UNION ALL
+        SELECT company_id, customer_key, 's' AS kind, sub_category, count(*) FROM clean GROUP BY ALL)
+  GROUP BY 1, 2
+)
+SELECT t.company_id, t.customer_key,
+       first(customer_name ORDER BY order_day, order_id, product_key NULLS FIRST) AS customer_name,
+       count(DISTINCT order_id) AS total_orders, min(order_day) AS first_order_day, max(order_day) AS last_order_day,
+       sum(sales) AS total_sales, sum(profit) AS total_profit, sum(quantity) AS total_quantity,
+       avg(discount) AS avg_discount, count(DISTINCT product_key) AS unique_products,
+       any_value(m.preferred_category) AS preferred_category, any_value(m.preferred_sub_category) AS preferred_sub_category,
+       sum(num_of_returns) AS total_returns, sum(support_contacts) AS total_support_contacts,
+       avg(CASE WHEN isnan(satisfaction_score) THEN NULL ELSE satisfaction_score END) AS avg_satisfaction,
+       avg(CASE WHEN isnan(promotion_response) THEN NULL ELSE promotion_response END) AS promotion_rate
+FROM clean t JOIN modes m USING (company_id, customer_key)
+GROUP BY t.company_id, t.customer_key
+"""
+
+# Reference SQL of the per-customer behaviour metrics.
+CUSTOMER_METRICS_SQL = """
+WITH clean AS ({clean}), rollup AS ({rollup}),
+as_of_day AS (SELECT company_id, max(order_day) + 1 AS as_of FROM clean GROUP BY 1),
+m AS (
+  SELECT r.*, a.as_of, date_diff('day', last_order_day, a.as_of) AS recency, total_orders AS frequency,
+         greatest(date_diff('day', first_order_day, last_order_day), 1) AS tenure_days
+  FROM rollup r JOIN as_of_day a USING (company_id)
+)
+SELECT company_id, customer_key, as_of, recency, frequency, tenure_days,
+       frequency / tenure_days AS purchase_frequency, tenure_days / frequency AS avg_days_between,
+       total_sales / frequency AS avg_order_value, greatest(tenure_days / 365.0, 0.1) AS tenure_years,
+       total_sales / greatest(tenure_days / 365.0, 0.1) AS annualized_spend,
+       CASE WHEN total_sales <> 0 THEN 100.0 * total_profit / total_sales END AS margin_pct
+FROM m
+"""
+
+# Reference SQL of the fixed-threshold RFM code.
+RFM_FIXED_SCORES_SQL = """
+WITH m AS ({metrics}), s AS (
+  SELECT company_id, customer_key,
+         CASE WHEN recency <= 30 THEN 4 WHEN recency <= 90 THEN 3 WHEN recency <= 180 THEN 2 ELSE 1 END AS r,
+         CASE WHEN frequency >= 10 THEN 4 WHEN frequency >= 5 THEN 3 WHEN frequency >= 2 THEN 2 ELSE 1 END AS f,
+         CASE WHEN total_sales >= 1000 THEN 4 WHEN total_sales >= 500 THEN 3 WHEN total_sales >= 200 THEN 2 ELSE 1 END AS m
+  FROM m)
+SELECT *, 100 * r + 10 * f + m AS rfm_code,
+       CASE WHEN 100 * r + 10 * f + m >= 444 THEN 'Champions' WHEN 100 * r + 10 * f + m >= 434 THEN 'Loyal'
+            WHEN 100 * r + 10 * f + m >= 424 THEN 'Potential Loyalist' WHEN 100 * r + 10 * f + m >= 414 THEN 'New Customer'
+            WHEN 100 * r + 10 * f + m >= 404 THEN 'Promising' WHEN 100 * r + 10 * f + m >= 394 THEN 'At Risk'
+            ELSE 'Hibernating' END AS label
+FROM s
+"""
+
+# Reference SQL of the quintile RFM scores and segments.
+RFM_SEGMENTS_SQL = """
+WITH m AS ({metrics}),
+e AS (SELECT company_id,
+             quantile_cont(recency, [0.2, 0.4, 0.6, 0.8]) AS er,
+             quantile_cont(greatest(frequency, 1), [0.2, 0.4, 0.6, 0.8]) AS ef,
+             quantile_cont(greatest(total_sales, 0), [0.2, 0.4, 0.6, 0.8]) AS em
+      FROM m GROUP BY 1),
+s AS (
+  SELECT company_id, customer_key,
+         6 - (1 + len(list_filter(er, lambda x: x < recency))) AS r_score,
+         1 + len(list_filter(ef, lambda x: x < greatest(frequency, 1))) AS f_score,
+         1 + len(list_filter(em, lambda x: x < greatest(total_sales, 0))) AS m_score
+  FROM m JOIN e USING (company_id))
+SELECT *, r_score + f_score + m_score AS rfm_total,
+  CASE WHEN r_score + f_score + m_score >= 13 THEN 'Champions'
+       WHEN r_score + f_score + m_score >= 10 THEN 'Loyal Customers'
+       WHEN r_score + f_score + m_score >= 9 AND r_score >= 4 THEN 'Potential Loyalists'
+       WHEN r_score + f_score + m_score >= 9 THEN 'Recent Customers'
+       WHEN r_score + f_score + m_score BETWEEN 6 AND 8 THEN 'Promising'
+       WHEN r_score + f_score + m_score BETWEEN 5 AND 7 AND r_score <= 3 THEN 'Needs Attention'
+       WHEN r_score + f_score + m_score BETWEEN 4 AND 5 AND r_score <= 2 THEN 'At Risk'
+       WHEN r_score + f_score + m_score BETWEEN 4 AND 5 THEN 'Can''t Lose'
+       WHEN r_score + f_score + m_score <= 3 AND r_score <= 2 THEN 'Lost'
+       ELSE 'Hibernating' END AS segment
+FROM s
+"""
+
+# Reference SQL of the rule churn labels.
+CHURN_LABELS_SQL = """
+WITH m AS ({metrics}), g AS (
+  SELECT company_id, customer_key, recency, least(greatest(avg_days_between, 1.0), 365.0) AS expected_gap FROM m)
+SELECT company_id, customer_key, expected_gap,
+       CAST(recency > 3 * expected_gap AS INTEGER) AS churn_label, CAST(recency > 90 AS INTEGER) AS churn_90d,
+       CAST(1.5 * expected_gap > recency + 30 AS INTEGER) AS churn_30,
+       CAST(1.5 * expected_gap > recency + 60 AS INTEGER) AS churn_60,
+       CAST(1.5 * expected_gap > recency + 90 AS INTEGER) AS churn_90
+FROM g
+"""
+
+# Reference SQL of each customer's top category.
+TOP_CATEGORY_PER_CUSTOMER_SQL = """
+WITH clean AS ({clean}), c AS (SELECT company_id, customer_key, category, count(*) AS n FROM clean GROUP BY ALL)
+SELECT company_id, customer_key, arg_min(category, (-n, category)) AS top_category, max(n) AS top_lines,
+       max(n) / sum(n) AS share
+FROM c GROUP BY 1, 2
+"""
+
+# Reference SQL of spend per customer and category.
+CUSTOMER_CATEGORY_SPEND_SQL = """
+WITH clean AS ({clean}), c AS (
+  SELECT company_id, customer_key, category, count(*) AS lines, sum(sales) AS amount FROM clean GROUP BY ALL)
+SELECT *, CASE WHEN sum(amount) OVER (PARTITION BY company_id, customer_key) <> 0
+               THEN amount / sum(amount) OVER (PARTITION BY company_id, customer_key) END AS share
+FROM c
+"""
+
+# Reference SQL of purchase seasonality.
+PURCHASE_SEASONALITY_SQL = """
+WITH clean AS ({clean}),
+months AS (SELECT company_id, count(DISTINCT month(order_day)) AS mm FROM clean GROUP BY 1),
+c AS (SELECT company_id, customer_key, month(order_day) AS moy, count(*) AS n FROM clean GROUP BY ALL),
+s AS (SELECT company_id, customer_key, sum(n) AS s, sum(n * n) AS ss FROM c GROUP BY 1, 2)
+SELECT company_id, customer_key, CAST(mm AS INTEGER) AS months_considered,
+       CASE WHEN s / mm > 0 THEN sqrt(greatest(ss / mm - (s / mm) * (s / mm), 0)) / (s / mm) ELSE 0 END AS seasonality
+FROM s JOIN months USING (company_id)
+"""
+
+
+def reference_sql(template: str) -> str:
+    """Fill the shared sub-queries of a reference SQL template."""
+    from clientele.operators.cleaning import CLEAN_ORDER_LINES_SQL
+
+    rollup = CUSTOMER_ROLLUP_SQL.format(clean=CLEAN_ORDER_LINES_SQL)
+    metrics = ("WITH base AS (" + CUSTOMER_METRICS_SQL.format(clean=CLEAN_ORDER_LINES_SQL, rollup=rollup) +
+               ") SELECT r.*, b.* EXCLUDE (company_id, customer_key) FROM (" + rollup +
+               ") r JOIN base b USING (company_id, customer_key)")
+    return template.format(clean=CLEAN_ORDER_LINES_SQL, rollup=rollup, metrics=metrics)

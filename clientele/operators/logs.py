@@ -231,3 +231,74 @@ def event_props_parse(events: DataFrame) -> DataFrame:
     parsed = F.from_json("props", PROPS_SCHEMA)
     return e.select("event_id", F.coalesce(valid, F.lit(False)).alias("valid"), parsed.alias("_p")).select(
         "event_id", "valid", *[F.when(F.col("valid"), F.col(f"_p.{c}")).alias(c) for c in ("page", "campaign", "ref", "k")])
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Reference SQL of the upload listing.
+LIST_UPLOADS_SQL = """
+SELECT company_id, CAST(row_number() OVER (PARTITION BY company_id ORDER BY uploaded_at DESC, upload_id DESC) AS INTEGER)
+       AS position, upload_id, file_name, description, uploaded_at, status
+FROM uploads
+"""
+
+# Reference SQL of the newest analysis per company and type.
+LATEST_ANALYSIS_SQL = """
+SELECT company_id, analysis_type, analysis_id, upload_id, created_at,
+       CAST(json_array_length(results_json) AS INTEGER) AS result_rows
+FROM analysis_results
+QUALIFY row_number() OVER (PARTITION BY company_id, analysis_type ORDER BY created_at DESC, analysis_id DESC) = 1
+"""
+
+# Reference SQL of interactions per event type and channel.
+ENGAGEMENT_FLOW_SQL = """
+WITH e AS (SELECT * FROM engagement_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)
+SELECT company_id, event_type, lower(trim(channel)) AS channel, count(*) AS events,
+       count(DISTINCT customer_id) AS customers, coalesce(sum(value), 0.0) AS value_total
+FROM e GROUP BY ALL
+"""
+
+# Reference SQL of recommendations awaiting a decision or an outcome check.
+PENDING_RECOMMENDATIONS_SQL = """
+WITH k AS (
+  SELECT * FROM recommendations
+  WHERE (status = 'pending' OR (status IN ('approved', 'done') AND outcome IS NULL))
+    AND created_at <= TIMESTAMP '2024-07-01 00:00:00' - INTERVAL 24 HOUR)
+SELECT rec_id, company_id, CAST(row_number() OVER (PARTITION BY company_id ORDER BY created_at, rec_id) AS INTEGER)
+       AS position, signal_type, status, CASE WHEN status = 'pending' THEN 'decision' ELSE 'observation' END AS needs,
+       created_at, CAST(coalesce(len(target_customers), 0) AS INTEGER) AS targets
+FROM k
+"""
+
+# Reference SQL of the twenty newest cycles per company.
+RECENT_CYCLES_SQL = """
+WITH r AS (SELECT cycle_id, count(*) AS n FROM recommendations WHERE cycle_id IS NOT NULL GROUP BY 1),
+c AS (SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY started_at DESC, cycle_id DESC) AS position
+      FROM agent_cycles)
+SELECT company_id, CAST(position AS INTEGER) AS position, cycle_id, trigger, status, started_at,
+       date_diff('microsecond', started_at, finished_at) / 1e6 AS duration_s, signals_found, coalesce(n, 0) AS recommendations
+FROM c LEFT JOIN r USING (cycle_id) WHERE position <= 20
+"""
+
+# Reference SQL of the current alert settings (defaults, then saves in order).
+ALERT_SETTINGS_CURRENT_SQL = """
+WITH d AS (
+  SELECT company_id, t.alert_type, t.threshold, t.min_customers, t.comparison_periods, t.alert_frequency
+  FROM companies, (VALUES ('churn', 0.7, 3, NULL, 'daily'), ('sales', 0.15, NULL, 2, 'weekly'))
+       AS t(alert_type, threshold, min_customers, comparison_periods, alert_frequency)),
+c AS (
+  SELECT company_id, alert_type,
+         arg_max(threshold, (changed_at, change_id)) FILTER (WHERE threshold IS NOT NULL) AS threshold,
+         arg_max(min_customers, (changed_at, change_id)) FILTER (WHERE min_customers IS NOT NULL) AS min_customers,
+         arg_max(comparison_periods, (changed_at, change_id)) FILTER (WHERE comparison_periods IS NOT NULL)
+           AS comparison_periods,
+         arg_max(lower(trim(alert_frequency)), (changed_at, change_id)) FILTER (WHERE alert_frequency IS NOT NULL)
+           AS alert_frequency,
+         max(changed_at) AS updated_at, count(*) AS changes
+  FROM alert_setting_changes GROUP BY 1, 2)
+SELECT d.company_id, d.alert_type, coalesce(c.threshold, d.threshold) AS threshold,
+       coalesce(c.min_customers, d.min_customers) AS min_customers,
+       coalesce(c.comparison_periods, d.comparison_periods) AS comparison_periods,
+       coalesce(c.alert_frequency, d.alert_frequency) AS alert_frequency, c.updated_at, coalesce(c.changes, 0) AS changes
+FROM d LEFT JOIN c USING (company_id, alert_type)
+"""

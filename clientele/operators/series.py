@@ -329,3 +329,33 @@ def promotion_uplift(forecast: DataFrame, calendar: DataFrame, multiplier: float
     m = F.when(F.col("_promo"), F.lit(float(multiplier))).otherwise(1.0)
     return j.select("company_id", "day", F.coalesce("_promo", F.lit(False)).alias("promotion"),
                     *[(F.col(c) * m).alias(c) for c in ("forecast", "lower_bound", "upper_bound")])
+
+
+# Reference SQL (DuckDB) of monthly sales over the clean lines (``{clean}`` is the clean-line query).
+MONTHLY_SALES_SQL = """
+WITH clean AS ({clean}),
+per AS (SELECT company_id, date_trunc('month', order_day) AS month_start, sum(sales) AS sales, count(*) AS lines,
+               count(DISTINCT customer_key) AS customers FROM clean GROUP BY ALL),
+cal AS (SELECT company_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS month_start
+        FROM per GROUP BY 1)
+SELECT cal.company_id, CAST(cal.month_start AS DATE) AS month_start, strftime(cal.month_start, '%Y-%m') AS month_label,
+       coalesce(sales, 0.0) AS sales, coalesce(lines, 0) AS lines, coalesce(customers, 0) AS customers
+FROM cal LEFT JOIN per USING (company_id, month_start)
+"""
+
+# Reference SQL of the last two months' change.
+MONTH_OVER_MONTH_SQL = """
+WITH m AS ({monthly}), r AS (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY month_start DESC) AS rn FROM m)
+SELECT c.company_id, c.month_label AS current_month, p.month_label AS previous_month,
+       c.sales AS current_sales, p.sales AS previous_sales,
+       CASE WHEN p.sales <> 0 THEN 100.0 * (c.sales - p.sales) / p.sales ELSE 0.0 END AS change_pct
+FROM r c JOIN r p ON c.company_id = p.company_id AND c.rn = 1 AND p.rn = 2
+"""
+
+
+def reference_sql(template: str) -> str:
+    from clientele.operators.cleaning import CLEAN_ORDER_LINES_SQL
+
+    monthly = MONTHLY_SALES_SQL.format(clean=CLEAN_ORDER_LINES_SQL)
+    return template.format(clean=CLEAN_ORDER_LINES_SQL, monthly=monthly)
