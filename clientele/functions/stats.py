@@ -11,6 +11,7 @@ over as many tasks as its rows occupy; ties collapse into one count.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,18 @@ SKETCH_ACCURACY = 20000
 # ``percentile`` buffer; bigger groups take the bucketed path.
 MAX_GROUP_ROWS = 2_000_000
 _largest_seen: dict[tuple, int] = {}
+# Known upper bound of rows per company for the plans being built (see assume_rows_per_company).
+_company_rows: ContextVar[int | None] = ContextVar("company_rows", default=None)
+
+
+def assume_rows_per_company(bound: int | None) -> None:
+    """Declare that no company has more than ``bound`` rows in the inputs of the plans built next.
+
+    Raw order lines per company bound every company-keyed group derived from
+    them (customers, clean lines, uploads), so one count of the raw table
+    replaces a size check per quantile.
+    """
+    _company_rows.set(bound)
 
 
 def _c(col: Column | str) -> Column:
@@ -69,7 +82,8 @@ def exact_quantiles(
     keys = list(keys)
     probs = [float(p) for p in probs]
     bound = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    if bound > 0 and largest_group(df, keys) <= bound:
+    known = _company_rows.get() if "company_id" in keys and max_group_rows is None else None
+    if bound > 0 and (known if known is not None else largest_group(df, keys)) <= bound:
         aggs = []
         for name, col in measures.items():
             v = not_nan(_c(col).cast("double"))

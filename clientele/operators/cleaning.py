@@ -71,16 +71,12 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     Lines without a usable customer key or order date are dropped (see
     :func:`rejected_order_lines`).  Of repeated keys the first arrival wins:
     earliest ``loaded_at``, then smallest ``upload_id``, then ``file_row``;
-    exact repeated rows collapse.  The choice is a ``min_by`` aggregate, so it
-    combines map-side and never sorts a whole key group.
+    exact repeated rows collapse.  The key is one order line, so each window
+    partition holds only that line's few copies (no hot group is possible).
     """
     typed = typed_lines(raw).where(_reject_reason().isNull())
-    key = ["company_id", "order_id", "product_key"]
-    rest = [c for c in CLEAN_COLUMNS if c not in key]
-    picked = typed.groupBy(*key).agg(
-        F.min_by(F.struct(*rest), F.struct("loaded_at", "upload_id", "file_row")).alias("_row")
-    )
-    return picked.select(*key, "_row.*").select(*CLEAN_COLUMNS)
+    first = Window.partitionBy("company_id", "order_id", "product_key").orderBy("loaded_at", "upload_id", "file_row")
+    return typed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).select(*CLEAN_COLUMNS)
 
 
 def rejected_order_lines(raw: DataFrame) -> DataFrame:

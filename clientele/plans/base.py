@@ -14,11 +14,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from clientele.functions import stats
 from clientele.operators import churn, cleaning, customers, value, views
 from clientele.session import scratch_path
 from clientele.sources.tables import read_table
 
 
+_bounds: dict[tuple, int] = {}
+
+
 class Workspace:
     """Lazily built shared tables of one job run over ``data_dir``."""
 
@@ -28,6 +34,15 @@ class Workspace:
         self.materialize = materialize
         if clean is not None:
             self.__dict__["clean"] = clean
+        stats.assume_rows_per_company(self.company_row_bound())
+
+    def company_row_bound(self) -> int:
+        """Raw order lines of the largest company: an upper bound of any company-keyed group."""
+        memo = (self.data_dir, "order_lines")
+        if memo not in _bounds:
+            row = self.raw("order_lines").groupBy("company_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
+            _bounds[memo] = int(row[0] or 0)
+        return _bounds[memo]
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
