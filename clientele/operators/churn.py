@@ -170,3 +170,27 @@ def outreach_list(scores: DataFrame, clv: DataFrame, rollup: DataFrame, size: in
     bucket = F.when(v > 5000, "vip").when(v > 1000, "engagement").otherwise("value")
     return j.withColumn("position", F.row_number().over(w)).where(F.col("position") <= size).select(
         "company_id", "position", "customer_key", "customer_name", "churn_score", "clv_adjusted", bucket.alias("bucket"))
+
+
+# Reference SQL (DuckDB) of the formula churn score ({metrics}, {clv}: metrics and predicted CLV queries).
+CHURN_SCORE_SQL = """
+WITH m AS ({metrics}), c AS ({clv}),
+r AS (SELECT company_id, min(recency) AS rmin, max(recency) AS rmax, min(frequency) AS fmin, max(frequency) AS fmax
+      FROM m GROUP BY 1),
+q AS (SELECT company_id, quantile_cont(clv_adjusted, [0.25, 0.5, 0.75]) AS q FROM c GROUP BY 1),
+s AS (
+  SELECT m.company_id, m.customer_key, c.clv_adjusted, q.q,
+         least(greatest(0.3 + 0.5 * CASE WHEN rmax > rmin THEN (recency - rmin) / (rmax - rmin) ELSE 0 END
+                            - 0.3 * CASE WHEN fmax > fmin THEN (frequency - fmin) / (fmax - fmin) ELSE 0 END, 0.01), 0.99)
+           AS churn_score
+  FROM m JOIN r USING (company_id) LEFT JOIN c USING (company_id, customer_key) LEFT JOIN q ON q.company_id = m.company_id)
+SELECT company_id, customer_key, churn_score,
+       CASE WHEN churn_score >= 0.7 THEN 'Extremely High' WHEN churn_score >= 0.5 THEN 'High'
+            WHEN churn_score >= 0.3 THEN 'Medium' ELSE 'Low' END AS risk_category,
+       CAST(churn_score > 0.5 AS INTEGER) AS predicted_churn,
+       CASE WHEN clv_adjusted IS NULL OR q IS NULL THEN 'Medium Value' WHEN clv_adjusted <= q[1] THEN 'Low Value'
+            WHEN clv_adjusted <= q[2] THEN 'Medium Value' WHEN clv_adjusted <= q[3] THEN 'High Value'
+            ELSE 'Premium Value' END AS clv_segment,
+       1 - churn_score AS retention
+FROM s
+"""

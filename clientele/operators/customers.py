@@ -418,4 +418,6 @@ def reference_sql(template: str) -> str:
     metrics = ("WITH base AS (" + CUSTOMER_METRICS_SQL.format(clean=CLEAN_ORDER_LINES_SQL, rollup=rollup) +
                ") SELECT r.*, b.* EXCLUDE (company_id, customer_key) FROM (" + rollup +
                ") r JOIN base b USING (company_id, customer_key)")
+    if template == "{metrics}":
+        return metrics
     return template.format(clean=CLEAN_ORDER_LINES_SQL, rollup=rollup, metrics=metrics)

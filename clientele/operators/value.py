@@ -393,3 +393,95 @@ def clv_report(clv: DataFrame, scores: DataFrame, tiers: DataFrame, pareto: Data
     tier_rows = tiers.select("company_id", F.lit("tier_share_pct").alias("section"), F.col("value_tier").alias("item"),
                              F.col("share_pct").alias("value"), F.lit(None).cast("boolean").alias("fired"))
     return summary.unionByName(tier_rows)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _discount_factor_sql(annual_rate: float = 0.1, months: int = 12) -> str:
+    return repr(monthly_discount_factor(annual_rate, months))
+
+
+# Reference SQL of predicted, discounted and capped CLV with tier ({metrics}: the customer metrics query).
+PREDICTED_CLV_SQL = """
+WITH m AS ({metrics}),
+q AS (SELECT company_id, quantile_cont(frequency, 0.25) AS f1, quantile_cont(frequency, 0.75) AS f3,
+             quantile_cont(avg_order_value, 0.25) AS a1, quantile_cont(avg_order_value, 0.75) AS a3
+      FROM m GROUP BY 1),
+n AS (
+  SELECT m.company_id, customer_key,
+         greatest(least(greatest(frequency, greatest(f1 - 1.5 * (f3 - f1), 0)), f3 + 1.5 * (f3 - f1)), 1) AS f,
+         greatest(least(greatest(avg_order_value, greatest(a1 - 1.5 * (a3 - a1), 0)), a3 + 1.5 * (a3 - a1)), 0.01) AS a,
+         tenure_days
+  FROM m JOIN q USING (company_id)),
+v AS (SELECT company_id, customer_key, greatest(a * f * 365.0 / greatest(tenure_days, 30) * 1.0, 0) AS nominal FROM n),
+adj AS (SELECT *, nominal * {factor} AS adjusted FROM v),
+p AS (SELECT company_id, quantile_cont(adjusted, 0.99) AS p99 FROM adj GROUP BY 1),
+c AS (SELECT company_id, customer_key, least(greatest(nominal, 0), p99) AS predicted_clv,
+             least(greatest(adjusted, 0), p99) AS clv_adjusted
+      FROM adj JOIN p USING (company_id)),
+e AS (SELECT company_id, quantile_cont(clv_adjusted, [0.25, 0.5, 0.75]) AS e FROM c GROUP BY 1)
+SELECT company_id, customer_key, predicted_clv, clv_adjusted, predicted_clv / 12 AS monthly_forecast,
+       ['Low', 'Medium', 'High', 'Premium'][1 + len(list_filter(e, lambda x: x < clv_adjusted))] AS value_tier
+FROM c JOIN e USING (company_id)
+"""
+
+# Reference SQL of the upload-time CLV, tier and high-spender flag.
+BOOTSTRAP_CLV_SQL = """
+WITH m AS ({metrics}), b AS (SELECT company_id, customer_key, total_sales, greatest(annualized_spend, 0) AS clv FROM m),
+e AS (SELECT company_id, quantile_cont(clv, [0.25, 0.5, 0.75]) AS e, quantile_cont(total_sales, 0.8) AS p80
+      FROM b GROUP BY 1)
+SELECT company_id, customer_key, clv, clv * {factor} AS discounted_clv,
+       ['Low', 'Medium', 'High', 'Premium'][1 + len(list_filter(e, lambda x: x < clv))] AS value_tier,
+       CAST(total_sales >= p80 AS INTEGER) AS high_spender
+FROM b JOIN e USING (company_id)
+"""
+
+# Reference SQL of CLV per value tier ({clv}: the predicted CLV query).
+TIER_VALUE_SUMMARY_SQL = """
+WITH c AS ({clv}),
+t AS (SELECT company_id, value_tier, count(*) AS customers, sum(clv_adjusted) AS total, avg(clv_adjusted) AS mean,
+             min(clv_adjusted) AS min, max(clv_adjusted) AS max FROM c GROUP BY ALL),
+k AS (SELECT company_id, sum(clv_adjusted) AS ct, count(*) AS cc FROM c GROUP BY 1)
+SELECT company_id, value_tier,
+       CAST(list_position(['Low', 'Medium', 'High', 'Premium'], value_tier) AS INTEGER) AS rank_order,
+       customers, total, mean, min, max, CASE WHEN ct <> 0 THEN 100.0 * total / ct END AS share_pct,
+       100.0 * customers / cc AS customer_pct
+FROM t JOIN k USING (company_id)
+"""
+
+# Reference SQL of the top-10 % and top-20 % value shares.
+PARETO_SHARE_SQL = """
+WITH c AS ({clv}),
+t AS (SELECT company_id, quantile_cont(clv_adjusted, 0.9) AS t10, quantile_cont(clv_adjusted, 0.8) AS t20 FROM c GROUP BY 1),
+s AS (SELECT company_id, count(*) AS customers, sum(clv_adjusted) AS total,
+             sum(CASE WHEN clv_adjusted >= t10 THEN clv_adjusted ELSE 0 END) AS s10,
+             sum(CASE WHEN clv_adjusted >= t20 THEN clv_adjusted ELSE 0 END) AS s20
+      FROM c JOIN t USING (company_id) GROUP BY 1)
+SELECT company_id, customers, CASE WHEN total <> 0 THEN s10 / total END AS share_top10,
+       CASE WHEN total <> 0 THEN s20 / total END AS share_top20,
+       CASE WHEN total <> 0 THEN s20 / total BETWEEN 0.40 AND 0.60 END AS calibrated
+FROM s
+"""
+
+# Reference SQL of the method-of-moments Gamma fit of positive order values.
+GAMMA_MOMENTS_SQL = """
+WITH m AS ({metrics}),
+g AS (SELECT company_id, count(*) FILTER (WHERE avg_order_value > 0) AS n,
+             avg(avg_order_value) FILTER (WHERE avg_order_value > 0) AS mean,
+             var_pop(avg_order_value) FILTER (WHERE avg_order_value > 0) AS variance,
+             avg(CASE WHEN avg_order_value <= 0 THEN 1.0 ELSE 0.0 END) AS zero_rate FROM m GROUP BY 1)
+SELECT company_id, n, mean, variance,
+       CASE WHEN n >= 2 AND variance > 0 THEN mean * mean / variance END AS shape,
+       CASE WHEN n >= 2 AND variance > 0 THEN variance / mean END AS scale, zero_rate
+FROM g
+"""
+
+
+def reference_sql(template: str) -> str:
+    """Fill the shared sub-queries (metrics, predicted CLV, discount factor) of a reference SQL template."""
+    from clientele.operators.customers import reference_sql as customer_sql
+
+    metrics = customer_sql("{metrics}")
+    factor = _discount_factor_sql()
+    clv = PREDICTED_CLV_SQL.format(metrics=metrics, factor=factor)
+    return template.format(metrics=metrics, factor=factor, clv=clv)
