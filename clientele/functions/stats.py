@@ -40,6 +40,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def per_company(df: DataFrame) -> DataFrame:
+    """Mark a table with at most a few rows per company (parameters, edges, totals) for broadcast.
+
+    Its size is bounded by the number of companies, so shipping it to every
+    task is cheap, and the large side joined to it is never shuffled by
+    ``company_id`` (where one company could fill a whole partition).
+    """
+    return F.broadcast(df)
+
+
 def safe_div(num: Column | str, den: Column | str) -> Column:
     """``num / den``, null when ``den`` is 0 or null (ANSI-safe)."""
     return F.try_divide(_c(num), _c(den))

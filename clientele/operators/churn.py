@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import exact_quantiles, safe_div
+from clientele.functions.stats import exact_quantiles, per_company, safe_div
 from clientele.operators.customers import CUSTOMER
 
 RISK_NAMES = ["Low", "Medium", "High", "Extremely High"]
@@ -41,9 +41,9 @@ def churn_score(metrics: DataFrame, clv: DataFrame) -> DataFrame:
         .when(v <= F.col("_q")[1], "Medium Value").when(v <= F.col("_q")[2], "High Value").otherwise("Premium Value")
     )
     return (
-        metrics.select(*CUSTOMER, "recency", "frequency").join(rng, "company_id")
+        metrics.select(*CUSTOMER, "recency", "frequency").join(per_company(rng), "company_id")
         .join(clv.select(*CUSTOMER, "clv_adjusted"), CUSTOMER, "left")
-        .join(q.select("company_id", "_q"), "company_id", "left")
+        .join(per_company(q.select("company_id", "_q")), "company_id", "left")
         .select(*CUSTOMER, score.alias("churn_score"), segment.alias("clv_segment"))
         .select(
             *CUSTOMER, "churn_score", risk_category(F.col("churn_score")).alias("risk_category"),
@@ -62,7 +62,7 @@ def blended_risk(scores: DataFrame, clv: DataFrame) -> DataFrame:
         0.6 * F.col("churn_score") + 0.4 * (1 - v / F.col("_max")))
     level = (F.when(F.col("risk") > 0.7, "Extremely High Risk").when(F.col("risk") > 0.5, "High Risk")
              .when(F.col("risk") > 0.3, "Medium Risk").otherwise("Low Risk"))
-    return joined.join(mx, "company_id", "left").select(*CUSTOMER, risk.alias("risk")).withColumn("level", level)
+    return joined.join(per_company(mx), "company_id", "left").select(*CUSTOMER, risk.alias("risk")).withColumn("level", level)
 
 
 def _with_clv(scores: DataFrame, clv: DataFrame) -> DataFrame:

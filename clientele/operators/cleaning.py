@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clientele.functions.dates import parse_day
 from clientele.functions.keys import customer_key, digits_only, product_key, tidy_label
-from clientele.functions.stats import exact_quantiles, most_frequent, not_nan
+from clientele.functions.stats import exact_quantiles, most_frequent, not_nan, per_company
 
 CLEAN_COLUMNS = [
     "company_id", "customer_key", "customer_name", "order_id", "product_key", "order_day", "ship_day",
@@ -172,7 +172,7 @@ def cap_sales_outliers(clean: DataFrame) -> DataFrame:
         (F.col("sales")[0] - 1.5 * (F.col("sales")[1] - F.col("sales")[0])).alias("lower_fence"),
         (F.col("sales")[1] + 1.5 * (F.col("sales")[1] - F.col("sales")[0])).alias("upper_fence"),
     )
-    return clean.select("company_id", "order_id", "product_key", "sales").join(q, "company_id").withColumn(
+    return clean.select("company_id", "order_id", "product_key", "sales").join(per_company(q), "company_id").withColumn(
         "sales_capped", F.least(F.greatest("sales", "lower_fence"), "upper_fence")
     )
 

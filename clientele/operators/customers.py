@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import bin_by_edges, exact_quantiles, most_frequent, not_nan, safe_div
+from clientele.functions.stats import bin_by_edges, exact_quantiles, most_frequent, not_nan, per_company, safe_div
 
 CUSTOMER = ["company_id", "customer_key"]
 
@@ -68,7 +68,7 @@ def customer_metrics(rollup: DataFrame, as_of: DataFrame) -> DataFrame:
     tenure = F.greatest(F.datediff("last_order_day", "first_order_day"), F.lit(1))
     tenure_years = F.greatest(tenure / 365.0, F.lit(0.1))
     return (
-        rollup.join(as_of, "company_id")
+        rollup.join(per_company(as_of), "company_id")
         .withColumn("recency", F.datediff("as_of", "last_order_day"))
         .withColumn("frequency", F.col("total_orders"))
         .withColumn("tenure_days", tenure)
@@ -93,7 +93,7 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
         "_mv": F.greatest("total_sales", F.lit(0.0)),
     }
     edges = exact_quantiles(metrics, ["company_id"], measures, QUINTILES)
-    scored = metrics.join(edges.select("company_id", "_r", "_f", "_mv"), "company_id").select(
+    scored = metrics.join(per_company(edges.select("company_id", "_r", "_f", "_mv")), "company_id").select(
         *CUSTOMER,
         (6 - bin_by_edges(F.col("recency"), "_r")).alias("r_score"),
         bin_by_edges(F.greatest("frequency", F.lit(1)), "_f").alias("f_score"),
@@ -143,7 +143,7 @@ def purchase_seasonality(clean: DataFrame) -> DataFrame:
     sums = per_month.groupBy(*CUSTOMER).agg(F.sum("_c").alias("_s"), F.sum(F.col("_c") * F.col("_c")).alias("_ss"))
     mean = F.col("_s") / F.col("months_considered")
     var = F.greatest(F.col("_ss") / F.col("months_considered") - mean * mean, F.lit(0.0))
-    return sums.join(months, "company_id").select(
+    return sums.join(per_company(months), "company_id").select(
         *CUSTOMER,
         F.col("months_considered").cast("int").alias("months_considered"),
         F.when(mean > 0, F.sqrt(var) / mean).otherwise(0.0).alias("seasonality"),
@@ -184,7 +184,7 @@ def region_relative_spend(clean: DataFrame, metrics: DataFrame) -> DataFrame:
         metrics.select(*CUSTOMER, "avg_order_value")
         .join(primary, CUSTOMER, "left")
         .join(region_avg.withColumnRenamed("region", "primary_region"), ["company_id", "primary_region"], "left")
-        .join(fallback, "company_id", "left")
+        .join(per_company(fallback), "company_id", "left")
         .withColumn("region_mean", F.coalesce("region_avg", "_fallback"))
     )
     return out.select(
@@ -232,7 +232,7 @@ def bootstrap_clv(metrics: DataFrame) -> DataFrame:
     base = metrics.select(*CUSTOMER, "total_sales", clv.alias("clv"))
     edges = exact_quantiles(base, ["company_id"], {"_clv_edges": "clv", "_sales_q": "total_sales"}, QUARTILES + [0.8])
     factor = monthly_discount_factor(0.1, 12)
-    return base.join(edges.select("company_id", "_clv_edges", "_sales_q"), "company_id").select(
+    return base.join(per_company(edges.select("company_id", "_clv_edges", "_sales_q")), "company_id").select(
         *CUSTOMER, "clv",
         (F.col("clv") * factor).alias("discounted_clv"),
         tier_name(bin_by_edges("clv", F.slice("_clv_edges", 1, 5))).alias("value_tier"),

@@ -200,7 +200,7 @@ def forecast_churn_adjusted(forecast: DataFrame, scores: DataFrame) -> DataFrame
 def forecast_backtest(lines: DataFrame, holdout_days: int = 30) -> DataFrame:
     """Forecast the last ``holdout_days`` from the lines before them and compare totals."""
     last = lines.groupBy("company_id").agg(F.max("order_day").alias("_last"))
-    tagged = lines.join(last, "company_id").withColumn("cutoff", F.date_sub("_last", holdout_days))
+    tagged = lines.join(F.broadcast(last), "company_id").withColumn("cutoff", F.date_sub("_last", holdout_days))
     train = tagged.where(F.col("order_day") <= F.col("cutoff")).select("company_id", "order_day", "sales")
     hold = tagged.where(F.col("order_day") > F.col("cutoff")).groupBy("company_id", "cutoff").agg(
         F.sum("sales").alias("actual"))

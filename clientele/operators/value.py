@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import bin_by_edges, exact_quantiles, safe_div
+from clientele.functions.stats import bin_by_edges, exact_quantiles, per_company, safe_div
 from clientele.operators.customers import CUSTOMER, TIER_NAMES, monthly_discount_factor, tier_name
 
 def tier_rank(label: F.Column) -> F.Column:
@@ -41,12 +41,12 @@ def predicted_clv(metrics: DataFrame, horizon_months: int = 12, annual_rate: flo
     a = F.greatest(F.least(F.greatest(F.col("avg_order_value"), a_lo), a_hi), F.lit(0.01))
     nominal = F.greatest(a * f * 365.0 / F.greatest(F.col("tenure_days"), F.lit(30)) * (horizon_months / 12.0), F.lit(0.0))
     factor = monthly_discount_factor(annual_rate, horizon_months)
-    raw = metrics.join(q.select("company_id", "_fq", "_aq"), "company_id").select(
+    raw = metrics.join(per_company(q.select("company_id", "_fq", "_aq")), "company_id").select(
         *CUSTOMER, nominal.alias("_nominal"), (nominal * factor).alias("_adjusted"))
     if outlier_handling in ("cap", "remove"):
         p99 = exact_quantiles(raw, ["company_id"], {"_p99": "_adjusted"}, [0.99]).select(
             "company_id", F.col("_p99")[0].alias("_p99"))
-        raw = raw.join(p99, "company_id")
+        raw = raw.join(per_company(p99), "company_id")
         if outlier_handling == "remove":
             raw = raw.where(F.col("_adjusted") <= F.col("_p99"))
         capped = raw.select(
@@ -59,7 +59,7 @@ def predicted_clv(metrics: DataFrame, horizon_months: int = 12, annual_rate: flo
     else:
         raise ValueError(f"outlier_handling must be cap, remove or none, not {outlier_handling!r}")
     edges = exact_quantiles(capped, ["company_id"], {"_e": "clv_adjusted"}, [0.0, 0.25, 0.5, 0.75, 1.0])
-    return capped.join(edges.select("company_id", "_e"), "company_id").select(
+    return capped.join(per_company(edges.select("company_id", "_e")), "company_id").select(
         *CUSTOMER, "predicted_clv", "clv_adjusted",
         (F.col("predicted_clv") / horizon_months).alias("monthly_forecast"),
         tier_name(bin_by_edges("clv_adjusted", "_e")).alias("value_tier"),
@@ -74,7 +74,7 @@ def clv_segments(clv: DataFrame, n: int = 4, top_percentile: float = 10.0) -> Da
     edges = exact_quantiles(clv, ["company_id"], {"_e": "clv_adjusted"}, probs)
     seg = bin_by_edges("clv_adjusted", F.slice("_e", 1, n + 1))
     name = tier_name(seg) if n == 4 else F.lit(None).cast("string")
-    return clv.join(edges.select("company_id", "_e"), "company_id").select(
+    return clv.join(per_company(edges.select("company_id", "_e")), "company_id").select(
         *CUSTOMER, seg.alias("segment"), name.alias("segment_name"),
         (F.col("clv_adjusted") >= F.col("_e")[n + 1]).alias("is_top"),
     )
@@ -123,7 +123,7 @@ def pareto_share(clv: DataFrame) -> DataFrame:
     """Share of total adjusted CLV held by the top 10 % and top 20 % of customers (ties included)."""
     t = exact_quantiles(clv, ["company_id"], {"_t": "clv_adjusted"}, [0.9, 0.8])
     v = F.col("clv_adjusted")
-    sums = clv.join(t.select("company_id", "_t"), "company_id").groupBy("company_id").agg(
+    sums = clv.join(per_company(t.select("company_id", "_t")), "company_id").groupBy("company_id").agg(
         F.count(F.lit(1)).alias("customers"), F.sum(v).alias("_total"),
         F.sum(F.when(v >= F.col("_t")[0], v).otherwise(0.0)).alias("_s10"),
         F.sum(F.when(v >= F.col("_t")[1], v).otherwise(0.0)).alias("_s20"),
@@ -142,7 +142,7 @@ def clv_histogram(clv: DataFrame, bins: int = 30) -> DataFrame:
     width = (F.col("_hi") - F.col("_lo")) / bins
     b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
         F.least(F.floor((F.col("clv_adjusted") - F.col("_lo")) / width) + 1, F.lit(bins))).cast("int")
-    counts = clv.join(stats, "company_id").groupBy("company_id", b.alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
+    counts = clv.join(per_company(stats), "company_id").groupBy("company_id", b.alias("bin")).agg(F.count(F.lit(1)).alias("customers"))
     grid = stats.select("company_id", "_lo", "_hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return grid.join(counts, ["company_id", "bin"], "left").join(p80, "company_id").select(
         "company_id", "bin",
@@ -297,7 +297,7 @@ def clv_profiles(metrics: DataFrame, companies: DataFrame, base_horizon: int = 1
     h = F.col("horizon_months")
     factor = (1 - F.pow(1 + rate_m, -h)) / (rate_m * h)
     nominal = F.greatest(a * f * 365.0 / F.greatest(F.col("tenure_days"), F.lit(30)) * (h / 12.0), F.lit(0.0))
-    base = metrics.join(q.select("company_id", "_fq", "_aq"), "company_id").join(profiles, "company_id").select(
+    base = metrics.join(per_company(q.select("company_id", "_fq", "_aq")), "company_id").join(per_company(profiles), "company_id").select(
         *CUSTOMER, "business_type", "customer_pattern", "horizon_months", "annual_rate", "outlier_handling",
         nominal.alias("_nominal"), (nominal * factor).alias("_adjusted"))
     p99 = exact_quantiles(base, ["company_id", "customer_pattern"], {"_p": "_adjusted"}, [0.99]).select(
@@ -353,7 +353,7 @@ def clv_evaluation(pairs: DataFrame) -> DataFrame:
 def holdout_pairs(clean: DataFrame, horizon_days: int = 365) -> tuple[DataFrame, DataFrame]:
     """Lines before each company's last ``horizon_days`` (to predict from) and actual sales after, per customer."""
     last = clean.groupBy("company_id").agg(F.max("order_day").alias("_last"))
-    tagged = clean.join(last, "company_id").withColumn("_cut", F.date_sub("_last", horizon_days))
+    tagged = clean.join(per_company(last), "company_id").withColumn("_cut", F.date_sub("_last", horizon_days))
     before = tagged.where(F.col("order_day") <= F.col("_cut")).drop("_last", "_cut")
     after = tagged.where(F.col("order_day") > F.col("_cut")).groupBy(*CUSTOMER).agg(F.sum("sales").alias("actual"))
     return before, after
