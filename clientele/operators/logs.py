@@ -17,8 +17,9 @@ from clientele.functions.stats import group_positions
 DEFAULT_NOW = dt.datetime(2024, 7, 1, 0, 0, 0)
 
 
-def _ts(value: dt.datetime) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+def ts_literal(value: dt.datetime) -> F.Column:
+    """A wall-clock literal (built from text, so no time zone is applied)."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def list_uploads(uploads: DataFrame) -> DataFrame:
@@ -117,10 +118,10 @@ GATE_SECONDS = {"daily": 86400, "weekly": 604800}
 
 def alert_frequency_gate(settings: DataFrame, alerts: DataFrame, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Whether a new alert may go out: more than a day (daily) or week (weekly) since the last one."""
-    last = alerts.where(F.col("created_at") <= _ts(now)).groupBy("company_id", "alert_type").agg(
+    last = alerts.where(F.col("created_at") <= ts_literal(now)).groupBy("company_id", "alert_type").agg(
         F.max("created_at").alias("last_alert"))
     j = settings.select("company_id", "alert_type", "alert_frequency").join(last, ["company_id", "alert_type"], "left")
-    elapsed = seconds_between("last_alert", _ts(now))
+    elapsed = seconds_between("last_alert", ts_literal(now))
     freq = F.col("alert_frequency")
     opened = (F.when(F.col("last_alert").isNull(), True)
               .when(freq == "daily", F.col("elapsed_s") > GATE_SECONDS["daily"])
@@ -136,7 +137,7 @@ def alert_history(alerts: DataFrame, company_id: int, alert_type: str | None = N
     if alert_type:
         a = a.where(F.col("alert_type") == alert_type)
     if since is not None:
-        a = a.where(F.col("created_at") >= _ts(since))
+        a = a.where(F.col("created_at") >= ts_literal(since))
     churn = F.col("alert_type") == "churn"
     count = F.when(churn, F.get_json_object("details_json", "$.customer_count").cast("double").cast("bigint"))
     value = F.when(churn, F.get_json_object("details_json", "$.total_value").cast("double"))
@@ -158,7 +159,7 @@ def alert_history(alerts: DataFrame, company_id: int, alert_type: str | None = N
 
 def pending_recommendations(recs: DataFrame, now: dt.datetime = DEFAULT_NOW, min_age_hours: int = 24) -> DataFrame:
     """Recommendations awaiting a decision or an outcome check, at least ``min_age_hours`` old."""
-    cutoff = _ts(now - dt.timedelta(hours=min_age_hours))
+    cutoff = ts_literal(now - dt.timedelta(hours=min_age_hours))
     pending = F.col("status") == "pending"
     observe = F.col("status").isin("approved", "done") & F.col("outcome").isNull()
     kept = recs.where((pending | observe) & (F.col("created_at") <= cutoff))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions.keys import customer_key
-from clientele.operators.logs import DEFAULT_NOW, _ts
+from clientele.operators.logs import DEFAULT_NOW, ts_literal
 
 CHURN_SPIKE_THRESHOLD = 0.6
 CHURN_SPIKE_MIN_NEW = 3
@@ -82,10 +82,10 @@ THROTTLED_SIGNALS = ["clv_drop", "revenue_dip", "seasonal_anomaly"]
 def signal_throttle(recs: DataFrame, candidates: DataFrame, now: dt.datetime = DEFAULT_NOW,
                     hours: int = 24) -> DataFrame:
     """Suppress a candidate signal recommended for the same company within the last ``hours``."""
-    last = recs.where(F.col("created_at") <= _ts(now)).groupBy("company_id", "signal_type").agg(
+    last = recs.where(F.col("created_at") <= ts_literal(now)).groupBy("company_id", "signal_type").agg(
         F.max("created_at").alias("last_at"))
     j = candidates.select("company_id", "signal_type").join(last, ["company_id", "signal_type"], "left")
-    recent = F.timestamp_diff("MICROSECOND", "last_at", _ts(now)) < hours * 3600 * 1_000_000
+    recent = F.timestamp_diff("MICROSECOND", "last_at", ts_literal(now)) < hours * 3600 * 1_000_000
     return j.withColumn("suppressed", F.coalesce(
         (F.col("signal_type") != "churn_spike") & F.col("last_at").isNotNull() & recent, F.lit(False)))
 
@@ -100,7 +100,7 @@ def observe_outcomes(recs: DataFrame, c360: DataFrame, now: dt.datetime = DEFAUL
     """For open churn-spike recommendations: how many targets are still above the churn threshold."""
     cand = recs.where(
         (F.col("signal_type") == "churn_spike") & F.col("outcome").isNull() & F.col("status").isin("approved", "done")
-        & (F.col("created_at") <= _ts(now - dt.timedelta(hours=1))) & (F.size("target_customers") > 0))
+        & (F.col("created_at") <= ts_literal(now - dt.timedelta(hours=1))) & (F.size("target_customers") > 0))
     targets = cand.select("rec_id", "company_id", F.explode("target_customers").alias("_t")).select(
         "rec_id", "company_id", customer_key("_t").alias("customer_key")).distinct()
     still = c360.where(F.col("churn_score") > threshold).select("company_id", "customer_key", F.lit(1).alias("_still"))

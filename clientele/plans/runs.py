@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, customers, logs, ml, profiling, series, signals, views
+from clientele.operators.logs import ts_literal
 from clientele.plans import base, model_jobs
 from clientele.sources import fs, store
 
@@ -145,7 +146,7 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
     result = signal_jobs.signal_cycle(spark, data_dir, now)
     change = logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))
     change.select("company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),
-                  F.lit(now).cast("timestamp_ntz").alias("recorded_at")) \
+                  ts_literal(now).alias("recorded_at")) \
         .write.mode("append").parquet(fs.join(out_dir, "metric_snapshots"))
     recs = ws.raw("recommendations")
     spike = signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles"))
@@ -155,12 +156,12 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
         F.concat(F.lit("Churn spike: "), F.col("value_tier"), F.lit(" customers")).alias("title"),
         F.format_string("%d customers newly at risk, value %.2f", F.col("customers"), F.col("tier_clv")).alias("body"),
         F.col("targets").alias("target_customers"), "priority", F.lit("pending").alias("status"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("decided_at"),
+        ts_literal(now).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("decided_at"),
         F.lit(None).cast("string").alias("decided_by"), F.lit(None).cast("string").alias("outcome"),
         F.lit(None).cast("timestamp_ntz").alias("outcome_recorded_at"))
     outcomes = signals.observe_outcomes(recs, ws.c360, now).select("rec_id", F.col("outcome").alias("_new_outcome"))
     updated = recs.join(outcomes, "rec_id", "left").withColumn(
-        "outcome_recorded_at", F.when(F.col("_new_outcome").isNotNull(), F.lit(now).cast("timestamp_ntz"))
+        "outcome_recorded_at", F.when(F.col("_new_outcome").isNotNull(), ts_literal(now))
         .otherwise(F.col("outcome_recorded_at"))).withColumn(
         "outcome", F.coalesce("_new_outcome", "outcome")).drop("_new_outcome").select(*recs.columns)
     store.write_version(updated.unionByName(new_recs), fs.join(out_dir, "recommendations"))
