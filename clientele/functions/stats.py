@@ -55,6 +55,16 @@ def safe_div(num: Column | str, den: Column | str) -> Column:
     return F.try_divide(_c(num), _c(den))
 
 
+def safe_corr(x: Column | str, y: Column | str) -> Column:
+    """Pearson correlation aggregate; null (instead of an ANSI error) when a side has no spread."""
+    return F.try_divide(F.covar_pop(_c(x), _c(y)), F.sqrt(F.var_pop(_c(x)) * F.var_pop(_c(y))))
+
+
+def safe_slope(y: Column | str, x: Column | str) -> Column:
+    """Least-squares slope of ``y`` on ``x`` (aggregate); null when ``x`` has no spread."""
+    return F.try_divide(F.covar_pop(_c(x), _c(y)), F.var_pop(_c(x)))
+
+
 def not_nan(col: Column | str) -> Column:
     """Null for NaN, the value otherwise."""
     c = _c(col)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import exact_quantiles, per_company, safe_div
+from clientele.functions.stats import exact_quantiles, per_company, safe_corr, safe_div
 from clientele.operators.customers import CUSTOMER
 
 RISK_NAMES = ["Low", "Medium", "High", "Extremely High"]
@@ -115,7 +115,7 @@ def churn_correlations(metrics: DataFrame, clv: DataFrame, scores: DataFrame) ->
     ])).alias("_f")).select("company_id", "churn_score", "_f.feature", "_f.x")
     both = F.col("x").isNotNull()
     g = long.groupBy("company_id", "feature").agg(
-        F.corr(F.when(both, F.col("x")), F.when(both, F.col("churn_score"))).alias("_corr"),
+        safe_corr(F.when(both, F.col("x")), F.when(both, F.col("churn_score"))).alias("_corr"),
         F.var_pop(F.when(both, F.col("x"))).alias("_vx"), F.var_pop(F.when(both, F.col("churn_score"))).alias("_vy"))
     corr = F.when((F.col("_vx") > 0) & (F.col("_vy") > 0), F.col("_corr"))
     g = g.select("company_id", "feature", corr.alias("corr"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import exact_quantiles, most_frequent, per_company
+from clientele.functions.stats import exact_quantiles, most_frequent, per_company, safe_corr
 from clientele.operators.customers import CUSTOMER
 
 
@@ -59,7 +59,7 @@ CORRELATION_COLUMNS = ["recency", "frequency", "tenure_days", "avg_order_value",
 def correlation_matrix(features: DataFrame, columns: list[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every pair of customer measures per company (one aggregation pass)."""
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    g = features.groupBy("company_id").agg(*[F.corr(a, b).alias(f"{a}__{b}") for a, b in pairs])
+    g = features.groupBy("company_id").agg(*[safe_corr(F.col(a).cast("double"), F.col(b).cast("double")).alias(f"{a}__{b}") for a, b in pairs])
     cells = F.array(*[x for a, b in pairs for x in (
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"{a}__{b}").alias("corr")),
         *([F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), F.col(f"{a}__{b}").alias("corr"))] if a != b else []))])

@@ -139,10 +139,10 @@ def alert_history(alerts: DataFrame, company_id: int, alert_type: str | None = N
     if since is not None:
         a = a.where(F.col("created_at") >= ts_literal(since))
     churn = F.col("alert_type") == "churn"
-    count = F.when(churn, F.get_json_object("details_json", "$.customer_count").cast("double").cast("bigint"))
-    value = F.when(churn, F.get_json_object("details_json", "$.total_value").cast("double"))
+    count = F.when(churn, F.get_json_object("details_json", "$.customer_count").try_cast("double").try_cast("bigint"))
+    value = F.when(churn, F.get_json_object("details_json", "$.total_value").try_cast("double"))
     decline = F.when(F.col("alert_type") == "sales",
-                     F.get_json_object("details_json", "$.decline_percentage").cast("double"))
+                     F.get_json_object("details_json", "$.decline_percentage").try_cast("double"))
     out = a.select("alert_id", "company_id", "alert_type", "created_at", "risk_level", "status",
                    count.alias("customer_count"),
                    value.alias("total_value"), decline.alias("decline_percentage"))

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientele.functions.stats import safe_slope
+
 
 
 def day_totals(clean: DataFrame) -> DataFrame:
@@ -126,10 +128,11 @@ def _trend(fit: DataFrame) -> DataFrame:
         "_x", (F.col("pos") - F.greatest(F.col("n_months") - 24, F.lit(0))).cast("double"))
     t = w.groupBy("company_id").agg(
         F.count(F.lit(1)).alias("_k"), F.avg("sales").alias("_mean"),
-        F.regr_slope("sales", "_x").alias("_slope"), F.regr_intercept("sales", "_x").alias("_icpt"))
+        safe_slope("sales", "_x").alias("_slope"), F.avg("_x").alias("_xm"))
     fitted = (F.col("_k") >= 2) & (F.col("_mean") > 0)
     rate = F.when(fitted, F.col("_slope") / F.col("_mean")).otherwise(0.0)
-    level = F.when(fitted, F.col("_icpt") + F.col("_slope") * (F.col("_k") - 1)).otherwise(F.col("_mean"))
+    # The fitted line at the last position: mean + slope * (last x - mean x).
+    level = F.when(fitted, F.col("_mean") + F.col("_slope") * (F.col("_k") - 1 - F.col("_xm"))).otherwise(F.col("_mean"))
     return t.select("company_id", F.least(F.greatest(rate, F.lit(-0.15)), F.lit(0.15)).alias("rate"),
                     F.greatest(level, F.lit(0.0)).alias("level"))
 
@@ -222,7 +225,7 @@ def linear_daily_forecast(daily: DataFrame, horizon: int = 90, window_days: int
     r = r.withColumn("_x", (F.count(F.lit(1)).over(Window.partitionBy("company_id")) - F.col("_rn")).cast("double"))
     g = r.groupBy("company_id").agg(
         F.avg("daily_sales").alias("_m"), F.coalesce(F.stddev_samp("daily_sales"), F.lit(0.0)).alias("_sd"),
-        F.coalesce(F.regr_slope("daily_sales", "_x"), F.lit(0.0)).alias("_slope"), F.max("day").alias("_end"))
+        F.coalesce(safe_slope("daily_sales", "_x"), F.lit(0.0)).alias("_slope"), F.max("day").alias("_end"))
     steps = g.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
     fc = F.greatest(F.col("_m") + F.col("_slope") * F.col("_k"), F.lit(0.0))
     return steps.select(

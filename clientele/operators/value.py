@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import bin_by_edges, exact_quantiles, per_company, safe_div
+from clientele.functions.stats import bin_by_edges, exact_quantiles, per_company, safe_corr, safe_div
 from clientele.operators.customers import CUSTOMER, TIER_NAMES, monthly_discount_factor, tier_name
 
 def tier_rank(label: F.Column) -> F.Column:
@@ -185,7 +185,7 @@ def error_metrics(pairs: DataFrame, actual: str, predicted: str, keys: list[str]
     err = F.col(predicted) - F.col(actual)
     g = ok.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        (100.0 * F.avg(F.abs(err) / F.col(actual))).alias("mape_pct"), F.corr(actual, predicted).alias("correlation"),
+        (100.0 * F.avg(F.abs(err) / F.col(actual))).alias("mape_pct"), safe_corr(actual, predicted).alias("correlation"),
         F.sum(err * err).alias("_sse"), F.var_pop(actual).alias("_var"),
     )
     return g.select(*keys, "n", "mae", "rmse", "mape_pct", "correlation",
