@@ -215,3 +215,88 @@ def signal_cycle(companies: DataFrame, spike: DataFrame, clv_drop: DataFrame, di
                           F.format_string("%d recommendations observed, %d resolved", "_n", "_resolved").alias("summary"))
     return checked.unionByName(obs_rows).withColumn(
         "acted", F.col("fired") & ~F.col("suppressed"))
+
+
+# Action plans per issue type: headline and steps, as the service presents them.
+ACTION_PLANS = {
+    "churn_high_value": (
+        "VIP retention play for high-value customers at risk",
+        [
+            "Executive outreach: schedule a business review with senior leadership",
+            "Build a custom success plan around this customer's usage patterns",
+            "Offer a loyalty package with premium incentives",
+            "Assign a named account representative for direct support",
+            "Audit underutilized features that could demonstrate more value",
+        ],
+    ),
+    "churn_general": (
+        "Re-engagement campaign for at-risk customers",
+        [
+            "Enroll in an automated re-engagement email sequence",
+            "Send a short satisfaction survey to surface pain points",
+            "Share targeted usage guidance for underused features",
+            "Offer a limited-time renewal incentive",
+            "Share a relevant success story or case study",
+        ],
+    ),
+    "clv_decline": (
+        "Reverse a declining customer lifetime value trend",
+        [
+            "Identify which segment is dragging the average down",
+            "Review recent pricing or packaging changes for that segment",
+            "Launch a targeted upsell/cross-sell campaign for mid-tier customers",
+            "Check for a drop in purchase frequency vs. the prior period",
+            "Re-run CLV after the next data refresh to confirm direction",
+        ],
+    ),
+    "revenue_dip": (
+        "Respond to a projected revenue decline",
+        [
+            "Confirm whether the dip is broad-based or concentrated in a segment",
+            "Check customer count and average order value for the affected period",
+            "Consider a short-term promotion to offset the projected shortfall",
+            "Flag the forecast to sales/finance for planning",
+            "Re-check the forecast next cycle to see if the trend holds",
+        ],
+    ),
+    "seasonal_anomaly": (
+        "Investigate an unexpected deviation from the seasonal pattern",
+        [
+            "Compare the current period against the same period last year, if available",
+            "Check for one-off causes: promotions, outages, data gaps",
+            "Decide whether this changes near-term forecast assumptions",
+            "Monitor the next period before escalating further",
+        ],
+    ),
+}
+
+# Issue type used when a signal has no plan of its own.
+DEFAULT_PLAN = "churn_general"
+
+
+def action_plans(spike: DataFrame, clv_drop: DataFrame, dip: DataFrame, seasonal: DataFrame) -> DataFrame:
+    """The plan for every fired signal: headline, steps and the steps as a numbered text.
+
+    Churn spikes in Premium or High tiers get the high-value plan, other tiers
+    the general one.  The plan table is a handful of fixed rows, attached by
+    a lookup expression (no join of the signal rows).
+    """
+    fired = (
+        spike.select("company_id", F.lit("churn_spike").alias("signal_type"),
+                     F.when(F.col("value_tier").isin("Premium", "High"), "churn_high_value")
+                     .otherwise("churn_general").alias("issue_type"), "value_tier", "targets")
+        .unionByName(clv_drop.select("company_id", F.lit("clv_drop").alias("signal_type"),
+                                     F.lit("clv_decline").alias("issue_type"), F.lit(None).cast("string").alias("value_tier"),
+                                     F.lit(None).cast("array<string>").alias("targets")))
+        .unionByName(dip.select("company_id", F.lit("revenue_dip").alias("signal_type"), F.lit("revenue_dip").alias("issue_type"),
+                                F.lit(None).cast("string").alias("value_tier"), F.lit(None).cast("array<string>").alias("targets")))
+        .unionByName(seasonal.select("company_id", F.lit("seasonal_anomaly").alias("signal_type"),
+                                     F.lit("seasonal_anomaly").alias("issue_type"), F.lit(None).cast("string").alias("value_tier"),
+                                     F.lit(None).cast("array<string>").alias("targets")))
+    )
+    plans = F.create_map(*[x for k, (headline, steps) in ACTION_PLANS.items() for x in (
+        F.lit(k), F.struct(F.lit(headline).alias("headline"), F.array(*[F.lit(s) for s in steps]).alias("steps")))])
+    plan = F.coalesce(plans[F.col("issue_type")], plans[F.lit(DEFAULT_PLAN)])
+    numbered = F.array_join(F.transform(plan["steps"], lambda s, i: F.concat((i + 1).cast("string"), F.lit(". "), s)), "\n")
+    return fired.select("company_id", "signal_type", "issue_type", "value_tier", "targets",
+                        plan["headline"].alias("headline"), plan["steps"].alias("steps"), numbered.alias("plan_text"))

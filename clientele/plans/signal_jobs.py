@@ -98,3 +98,14 @@ def signal_cycle(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEF
         signals.signal_throttle(recs, signals.default_candidates(companies), now),
         signals.observe_outcomes(recs, ws.c360, now),
     )
+
+
+def action_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Action plan for every signal the review cycle fires, per company."""
+    ws = base.Workspace(spark, data_dir)
+    trend = _trend(ws)
+    return signals.action_plans(
+        signals.signal_churn_spike(ws.c360, ws.raw("recommendations"), ws.raw("agent_cycles")),
+        signals.signal_clv_drop(logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))),
+        signals.signal_revenue_dip(trend, series.month_over_month(series.monthly_sales(ws.clean))),
+        signals.signal_seasonal_anomaly(trend))
