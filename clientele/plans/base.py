@@ -1,11 +1,12 @@
 """Shared building blocks of the jobs: raw tables to the customer table.
 
-A :class:`Workspace` belongs to one job run.  It builds each shared table once
-and cuts the lineage of the customer-grain tables with an eager
-``checkpoint()`` into the cluster's checkpoint folder: later steps (quantile
-size checks, joins, several summaries) read the written table instead of
-re-running the clean-and-roll-up plan, and a lost executor does not force a
-recomputation from the raw lines.
+A :class:`Workspace` belongs to one job run and builds each shared table once.
+Within one plan Spark reuses identical shuffle stages, so for single-path jobs
+the customer tables stay lazy.  Jobs that read the customer tables in several
+separate steps (``shared_customers=True``: views, signals, alerts) write the
+metrics, CLV and customer-360 tables once to the cluster's checkpoint folder and
+read them back, which also cuts their lineage (a lost executor does not force a
+recomputation from the raw lines).
 """
 
 from __future__ import annotations
@@ -28,10 +29,13 @@ _bounds: dict[tuple, int] = {}
 class Workspace:
     """Lazily built shared tables of one job run over ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, clean: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, materialize: bool = True, clean: DataFrame | None = None,
+                 shared_customers: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
+        # Jobs that read the customer tables in several separate steps write them once.
+        self.shared_customers = shared_customers
         if clean is not None:
             self.__dict__["clean"] = clean
         stats.assume_rows_per_company(self.company_row_bound())
@@ -64,7 +68,8 @@ class Workspace:
     def metrics(self) -> DataFrame:
         """Roll-up plus behaviour metrics, one row per customer."""
         lines = self.clean
-        return self._cut(customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines)), "customers")
+        m = customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
+        return self._cut(m, "customers") if self.shared_customers else m
 
     @property
     def rollup(self) -> DataFrame:
@@ -82,7 +87,8 @@ class Workspace:
     @cached_property
     def clv(self) -> DataFrame:
         """Predicted, discounted and capped CLV with tier (12 months at 10 %)."""
-        return self._cut(value.predicted_clv(self.metrics), "clv")
+        v = value.predicted_clv(self.metrics)
+        return self._cut(v, "clv") if self.shared_customers else v
 
     @cached_property
     def scores(self) -> DataFrame:
@@ -92,4 +98,5 @@ class Workspace:
     @cached_property
     def c360(self) -> DataFrame:
         """The customer-360 table."""
-        return self._cut(views.customer_360(self.metrics, self.bootstrap, self.clv, self.scores), "customer_360")
+        c = views.customer_360(self.metrics, self.bootstrap, self.clv, self.scores)
+        return self._cut(c, "customer_360") if self.shared_customers else c

@@ -29,7 +29,7 @@ def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
     Re-running over the same input replaces the same partitions with the same rows.
     """
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     raw = ws.raw("order_lines")
     store.write_partitioned(cleaning.clean_order_lines(raw), fs.join(out_dir, "clean_lines"), ["company_id"])
     store.write_partitioned(cleaning.rejected_order_lines(raw), fs.join(out_dir, "rejected_lines"), ["company_id"])
@@ -38,7 +38,7 @@ def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> D
 
 def run_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the wide customer table partitioned by company."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     path = fs.join(out_dir, "customers")
     store.write_partitioned(customers.customer_features(ws.clean, ws.metrics), path, ["company_id"])
     return spark.read.parquet(path)
@@ -50,7 +50,7 @@ def run_register_uploads(spark: SparkSession, data_dir: str, out_dir: str) -> Da
     Uploads with a critical validation issue are not stored.  Re-registering
     an upload overwrites its own partition only.
     """
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     uploads, lines = ws.raw("uploads"), ws.raw("order_lines")
     usable = profiling.usable_uploads(uploads, profiling.validate_uploads(uploads, lines)).select("upload_id")
     kept = lines.join(usable, "upload_id", "left_semi")
@@ -62,7 +62,7 @@ def run_register_uploads(spark: SparkSession, data_dir: str, out_dir: str) -> Da
 
 def run_alert_settings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the merged alert settings as a new version of the settings table."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     cur = logs.alert_settings_current(ws.raw("companies"), ws.raw("alert_setting_changes"))
     path = fs.join(out_dir, "alert_settings")
     store.write_version(cur, path)
@@ -71,7 +71,7 @@ def run_alert_settings(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def run_clv_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Predict CLV and append it to the analysis store as type clv."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     clv = ws.clv
     store.append_analysis(spark, fs.join(out_dir, "analyses"), "clv", clv,
                           ["customer_key", "predicted_clv", "clv_adjusted", "monthly_forecast", "value_tier"],
@@ -81,7 +81,7 @@ def run_clv_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 def run_sales_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Forecast sales and append each company's forecast with its growth rate and volatility."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     fc = series.sales_forecast(series.series_input(ws.clean))
     trend = series.forecast_trend(fc).select("company_id", F.col("growth_pct").alias("growth_rate"), "volatility")
     rows = fc.join(trend, "company_id")
@@ -92,7 +92,7 @@ def run_sales_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def run_churn_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Train and save the churn model, write its metrics and importances, append the scores as type churn."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     feats = model_jobs._features(ws)
     model = ml.fit_churn_model(feats)
     model.write().overwrite().save(fs.join(out_dir, "models", "churn"))
@@ -107,7 +107,7 @@ def run_churn_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 
 def run_export_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Export the customer table as CSV with a header, one folder per company, as a new complete version."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     rows = views.export_rows(ws.c360)
     path = fs.join(out_dir, "exports", "customers")
     store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options={"header": "true"})
@@ -122,7 +122,7 @@ def _alert_rows(df: DataFrame, alert_type: str, details: F.Column, risk: F.Colum
 
 def run_alerts(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
     """Raise churn and sales alerts and append them, details as JSON, to the alert log."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     settings = logs.alert_settings_current(ws.raw("companies"), ws.raw("alert_setting_changes"))
     gate = logs.alert_frequency_gate(settings, ws.raw("alert_log"), now)
     churn = signals.churn_alert(ws.c360, settings, gate)
@@ -142,7 +142,7 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
     observed outcomes into a new version of the recommendation log."""
     from clientele.plans import signal_jobs
 
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     result = signal_jobs.signal_cycle(spark, data_dir, now)
     change = logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))
     change.select("company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),

@@ -11,20 +11,20 @@ from clientele.plans import base
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer with every upload-time feature."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     return customers.customer_features(ws.clean, ws.metrics)
 
 
 def export_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows the CSV export writes (see the export run job for the files)."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     return views.export_rows(ws.c360)
 
 
 def build_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every company and cycle input (clv, churn, sales_forecast): the live result when the
     company has clean lines now, else its latest persisted analysis; one summary row each."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
     live_clv = ws.clv.groupBy("company_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit("clv"))
     live_churn = ws.scores.groupBy("company_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit("churn"))
     live_fc = series.sales_forecast(series.series_input(ws.clean)).groupBy("company_id").agg(
