@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import exact_quantiles, per_company, safe_corr, safe_div
+from clientele.functions.stats import exact_quantiles, per_company, safe_corr
 from clientele.operators.customers import CUSTOMER
 
 RISK_NAMES = ["Low", "Medium", "High", "Extremely High"]
