@@ -14,6 +14,7 @@ from clientele.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    repeated_bytes,
     simhash,
     simple8b,
     token_counts,
@@ -76,6 +77,11 @@ def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.line_report(_table(spark, data_dir, "documents"))
 
 
+def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that also start elsewhere."""
+    return repeated_bytes.removal_report(_table(spark, data_dir, "documents"))
+
+
 def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of each document."""
     return token_counts.line_tokens(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))

@@ -72,3 +72,9 @@ def score_quality(docs: DataFrame, model) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
     scored = model.transform(_features(rows, F.col("text")).drop("text"))
     return scored.select("row", vector_to_array("probability")[1].alias("score"))
+
+
+def keep_good(docs: DataFrame, labels: DataFrame, least_score: float = 0.5) -> DataFrame:
+    """The documents that a model trained on ``labels`` scores at ``least_score`` or more."""
+    scored = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") >= least_score)
+    return scored.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

@@ -178,3 +178,14 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_bits: int =
     return prints.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents without those that are near-duplicates of one with a smaller id.
+
+    Rows that repeat an id stay or go together; rows without an id stay.
+    """
+    groups = simhash_components(docs, shingle_words, max_bits, id_col, text_col)
+    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    return docs.join(later, id_col, "left_anti").select(docs.columns)

@@ -41,7 +41,7 @@ def token_spans(text: str, rank_file: str) -> tuple[np.ndarray, np.ndarray]:
     if not text.isascii():
         raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
         ends = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[ends]
-    return np.concatenate([[0], ends[:-1]]).astype(np.int64), ends
+    return np.concatenate([[0], ends])[:-1].astype(np.int64), ends
 
 
 def attribute(starts: np.ndarray, ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
