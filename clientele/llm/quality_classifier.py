@@ -62,9 +62,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 42):
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = _features(texts, F.col("text")).select("_features", F.col("label").cast("double").alias("label"))
     machine = FMClassifier(
-        featuresCol="_features", labelCol="label", factorSize=FACTORS, maxIter=150, stepSize=0.05, regParam=1e-4, seed=seed,
+        featuresCol="_features", labelCol="label", factorSize=FACTORS, maxIter=60, stepSize=0.1, regParam=1e-4, seed=seed,
     )
-    return machine.fit(rows.coalesce(4))
+    return machine.fit(rows.repartition(4))
 
 
 def score_quality(docs: DataFrame, model) -> DataFrame:

@@ -215,7 +215,7 @@ def _search(surroundings: DataFrame, kind: str) -> DataFrame:
 
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``row, runs``: each input row as a struct, and the runs (start, end) that repeated strings cover; they may overlap."""
+    """``id, text, runs``: each input row, and the runs (start, end) that repeated strings cover; they may overlap."""
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(*_row_key(id_col, text_col), F.col(text_col).alias("text"))
     anchors = written(_anchors(rows, kind), "anchors")
@@ -240,8 +240,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     wanted = around.where("differ").join(shards, "piece").select("one.*", "piece", "around", "shards")
     found = _search(_surroundings(rows, wanted, kind), kind)
     runs = whole.union(found).groupBy("id", "hash").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-    full = docs.select(*_row_key(id_col, text_col), F.struct("*").alias("row"))
-    return _with_rows(full, runs, "left").select("row", "runs")
+    # The texts are dealt out once: this join and the one for the surroundings share their exchange.
+    return _with_rows(rows, runs, "left").select("id", "text", "runs")
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
@@ -263,8 +263,7 @@ def removal_report(docs: DataFrame) -> DataFrame:
             yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    found = repeated_runs(docs.select("doc_id", "text"))
-    return found.select("row.doc_id", "row.text", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")).mapInPandas(
+    return repeated_runs(docs).select("id", "text", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")).mapInPandas(
         report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )
 
