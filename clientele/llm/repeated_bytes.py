@@ -27,7 +27,7 @@ GRAM = 128
 #: Starts of pieces in one string, and the bytes before an anchor that a string with it can reach.
 _STARTS = SPAN - GRAM + 1
 #: Surroundings of one anchor in one shard.
-SHARD = 512
+SHARD = 2048
 #: Bytes whose suffixes are sorted at once; more only if one pair of shards has more.
 SORTED_BYTES = 1 << 20
 _CHUNK = 1 << 17
@@ -83,7 +83,7 @@ def repeated_starts(parts: list[bytes], origins: np.ndarray) -> np.ndarray:
     begins = np.cumsum(sizes) - sizes
     inside = np.arange(n) - np.repeat(begins, sizes)
     left = np.repeat(sizes, sizes) - inside
-    depth = 4
+    depth = 7
     padded = np.append(text, np.zeros(depth, np.int64))
     key = sum(padded[k : n + k] << (8 * (depth - 1 - k)) for k in range(depth))
     rank = np.zeros(n + SPAN, np.int64)
@@ -91,7 +91,7 @@ def repeated_starts(parts: list[bytes], origins: np.ndarray) -> np.ndarray:
     step = 0
     while True:
         # Equal keys share a rank; what is unique, or too short to matter, needs no more comparing.
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         fresh = np.append(True, ordered[1:] != ordered[:-1])
         group = np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))
