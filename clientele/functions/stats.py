@@ -16,6 +16,8 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clientele.session import shared_dir
+
 DEFAULT_BUCKETS = 128
 SKETCH_ACCURACY = 20000
 # Largest group (rows) whose values may be held by one task in Spark's exact
@@ -124,6 +126,9 @@ def _bucketed_quantiles(df: DataFrame, keys: list[str], measures: Mapping[str, C
             for name, col in measures.items()
         ])).alias("_s"),
     ).select(*keys, "_s._m", "_s._v").where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    # The values are read several times below; written once, nested calls don't derive them again.
+    shared_dir(df.sparkSession)
+    stacked = stacked.checkpoint()
 
     splits = [i / buckets for i in range(1, buckets)]
     sketch = stacked.groupBy(*gk).agg(
@@ -216,9 +221,12 @@ def group_positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     keys = list(keys)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in keys] + [_c(o) for o in order]
+    shared_dir(df.sparkSession)
+    # Written before it is read twice: another run of the range exchange may draw other bounds.
     ranged = (
         df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
         .withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
     )
     firsts = ranged.groupBy("_pid", *keys).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

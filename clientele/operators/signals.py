@@ -217,55 +217,50 @@ def signal_cycle(companies: DataFrame, spike: DataFrame, clv_drop: DataFrame, di
         "acted", F.col("fired") & ~F.col("suppressed"))
 
 
-# Action plans per issue type: headline and steps, as the service presents them.
+# What to do about each kind of issue: a headline and the steps in order.
 ACTION_PLANS = {
     "churn_high_value": (
-        "VIP retention play for high-value customers at risk",
+        "Keep valuable customers who are about to leave",
         [
-            "Executive outreach: schedule a business review with senior leadership",
-            "Build a custom success plan around this customer's usage patterns",
-            "Offer a loyalty package with premium incentives",
-            "Assign a named account representative for direct support",
-            "Audit underutilized features that could demonstrate more value",
+            "Sort the listed customers by value and call the first ten this week",
+            "Read each one's last orders, returns and support contacts before the call",
+            "Settle open complaints and late deliveries first",
+            "Agree on the next order date and note it in the account",
         ],
     ),
     "churn_general": (
-        "Re-engagement campaign for at-risk customers",
+        "Win back customers who have stopped ordering",
         [
-            "Enroll in an automated re-engagement email sequence",
-            "Send a short satisfaction survey to surface pain points",
-            "Share targeted usage guidance for underused features",
-            "Offer a limited-time renewal incentive",
-            "Share a relevant success story or case study",
+            "Split the listed customers by the category they used to buy",
+            "Write to each group about that category, on the channel it came from",
+            "Leave out everyone who has unsubscribed",
+            "Count who orders again within thirty days",
         ],
     ),
     "clv_decline": (
-        "Reverse a declining customer lifetime value trend",
+        "Find out why customers are worth less than before",
         [
-            "Identify which segment is dragging the average down",
-            "Review recent pricing or packaging changes for that segment",
-            "Launch a targeted upsell/cross-sell campaign for mid-tier customers",
-            "Check for a drop in purchase frequency vs. the prior period",
-            "Re-run CLV after the next data refresh to confirm direction",
+            "Compare customers, orders and order value with the last snapshot",
+            "List the customers whose value fell most",
+            "See whether discounts or returns rose for them",
+            "Correct the largest cause and watch the next snapshot",
         ],
     ),
     "revenue_dip": (
-        "Respond to a projected revenue decline",
+        "Prepare for lower sales",
         [
-            "Confirm whether the dip is broad-based or concentrated in a segment",
-            "Check customer count and average order value for the affected period",
-            "Consider a short-term promotion to offset the projected shortfall",
-            "Flag the forecast to sales/finance for planning",
-            "Re-check the forecast next cycle to see if the trend holds",
+            "Split the drop into fewer active customers and smaller orders",
+            "Find the regions and categories behind most of it",
+            "Lower the purchase plan by the forecast's lower bound",
+            "Compare actual sales with the forecast every week",
         ],
     ),
     "seasonal_anomaly": (
-        "Investigate an unexpected deviation from the seasonal pattern",
+        "Check a forecast that swings more than usual",
         [
-            "Compare the current period against the same period last year, if available",
-            "Check for one-off causes: promotions, outages, data gaps",
-            "Decide whether this changes near-term forecast assumptions",
-            "Monitor the next period before escalating further",
+            "Make sure that no upload is missing or loaded twice",
+            "Mark days with promotions or very large single orders",
+            "Plan stock for both ends of the forecast range",
         ],
     ),
 }

@@ -110,7 +110,7 @@ def run_export_customer_features(spark: SparkSession, data_dir: str, out_dir: st
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     rows = views.export_rows(ws.c360)
     path = fs.join(out_dir, "exports", "customers")
-    store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options={"header": "true"})
+    store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options={"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
     return rows
 
 

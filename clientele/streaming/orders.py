@@ -4,6 +4,9 @@ sales, customers newly at churn risk and the review cycle per micro-batch."""
 from __future__ import annotations
 
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +39,8 @@ def ingest_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> DataFrame:
     companies = [r.company_id for r in fresh.select("company_id").distinct().collect()]
     prior = _prior(spark, clean_dir, companies, epoch_id, KEY)
     if prior is not None:
-        fresh = fresh.join(prior, KEY, "left_anti")
+        seen = [fresh[k].eqNullSafe(prior[k]) for k in KEY]  # a missing product is a key like any other
+        fresh = fresh.join(prior, reduce(and_, seen), "left_anti")
     fresh = fresh.cache()
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "company_id", "epoch").parquet(clean_dir)
