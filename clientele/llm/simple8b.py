@@ -24,7 +24,7 @@ from clientele.session import scratch_path
 COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = np.array([0, *(60 // COUNTS[1:])])
 #: Ids in a block.
-BLOCK = 4096
+BLOCK = 1 << 15
 
 
 def _best_selectors(ids: np.ndarray) -> np.ndarray:

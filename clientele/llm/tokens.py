@@ -33,6 +33,17 @@ def _byte_letters() -> list[str]:
     return [chr(b) if b in kept else chr(next(others)) for b in range(256)]
 
 
+class _Codes(dict):
+    """Words' numbers; an unknown word is learned when it is first looked up."""
+
+    def __init__(self, learn):
+        super().__init__()
+        self._learn = learn
+
+    def __missing__(self, word: str) -> int:
+        return self._learn(word)
+
+
 class WordEncoder:
     """Encodes texts to ids; equal to ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
@@ -46,7 +57,7 @@ class WordEncoder:
         self._reset()
 
     def _reset(self) -> None:
-        self._codes: dict[str, int] = {}
+        self._codes = _Codes(self._learn)
         if len(self._pieces) > REMEMBERED_WORDS:
             self._pieces = {"": []}
         self._flat = array("I")
@@ -59,10 +70,8 @@ class WordEncoder:
             ids = self._pieces[piece] = [token.id for token in self._model.tokenize(stand_in)]
         return ids
 
-    def _code(self, word: str) -> int:
-        """The number under which a word's ids are kept, learned at its first use."""
-        if word in self._codes:
-            return self._codes[word]
+    def _learn(self, word: str) -> int:
+        """Keeps the word's ids under a new number."""
         plain = _PLAIN_WORD.fullmatch(word)
         if plain:
             self._flat.extend(self._piece(plain[1].lower()))
@@ -77,7 +86,7 @@ class WordEncoder:
         """All ids of the texts one after another (uint32), and how many each text has; null counts as empty."""
         if len(self._codes) > REMEMBERED_WORDS:
             self._reset()
-        known = self._codes.get
+        lookup = self._codes.__getitem__
         codes, words_in = array("q"), []
         for text in texts:
             if not text:
@@ -86,10 +95,7 @@ class WordEncoder:
                 words = [w for w in _SPACE.split(text) if w]
             else:
                 words = text.split()
-            found = [known(w) for w in words]
-            if None in found:
-                found = [self._code(w) if c is None else c for w, c in zip(words, found)]
-            codes.extend(found)
+            codes.extend(map(lookup, words))
             words_in.append(len(words))
         code = np.frombuffer(codes, np.int64) if codes else np.empty(0, np.int64)
         ends = np.frombuffer(self._ends, np.int64)
