@@ -64,3 +64,10 @@ def test_group_positions_number_each_group(spark, parts):
     exp = pdf.assign(position=pdf.groupby("g")["t"].rank(ascending=False).astype(int))
     merged = out.merge(exp, on=["g", "t"], suffixes=("", "_exp"))
     assert len(merged) == 500 and (merged.position == merged.position_exp).all()
+
+
+def test_group_positions_hold_on_many_wide_rows(spark, scratch):
+    rows = spark.range(60_000).select((F.col("id") % 3).alias("g"), F.xxhash64("id").alias("o"), F.repeat(F.lit("x"), 200).alias("pad"))
+    group_positions(rows, ["g"], ["o"]).drop("pad").write.parquet(f"{scratch}/positions")
+    got = spark.read.parquet(f"{scratch}/positions").toPandas()
+    assert (got.position == got.groupby("g").o.rank()).all()
