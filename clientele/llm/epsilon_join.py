@@ -3,14 +3,15 @@
 On the unit sphere a cosine of at least ``c`` is a distance of at most
 ``sqrt(2 - 2c)``.  Vectors are sorted by the grid cells of that width in which
 their leading principal coordinates lie, and the sorted sequence is cut into
-intervals.  Pairs of intervals whose bounding boxes are farther apart are
-skipped; the others are joined by halving them again and again, with the same
-test, until small blocks are left to compare.
+intervals.  Pairs of runs of intervals whose bounding boxes are farther apart are
+skipped, then pairs of intervals within the other runs; what is left is joined by
+halving the intervals again and again, with the same test, until small blocks are
+left to compare.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from clientele.session import shared_dir
 GRID_DIMS = 8
 #: Vectors in one interval of the sorted sequence; bounds a task's memory.
 INTERVAL = 1024
+#: Runs of 2 to this power of intervals are tested against each other before their intervals are.
+RUN_BITS = 6
 #: Blocks of this many vectors are compared in full.
 LEAF = 64
 #: Room for rounding in the skip test.
@@ -75,7 +78,7 @@ def _intervals(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
             units = _unit(np.stack([np.asarray(v, float) for v in rows["vector"]]))
             spots = units @ axes if units.shape[1] == len(axes) else np.zeros((len(units), 1))
             return {
-                "label": rows["label"].iloc[0], "dims": units.shape[1], "first_row": rows["row"].iloc[0],
+                "label": rows["label"].iloc[0], "dims": units.shape[1],
                 "low": spots.min(axis=0).tolist(), "high": spots.max(axis=0).tolist(),
                 "rows": rows["row"].tolist(), "units": units.tobytes(),
             }
@@ -91,8 +94,37 @@ def _intervals(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
     order = ["label", F.size("vector"), "cell", "row"]
     return (
         placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "label", "vector")
-        .mapInPandas(cut, f"label {label}, dims int, first_row long, low array<double>, high array<double>, "
-                          "rows array<long>, units binary")
+        .mapInPandas(cut, f"label {label}, dims int, low array<double>, high array<double>, rows array<long>, units binary")
+    )
+
+
+def _boxes_near(limit: float) -> Column:
+    """Whether the boxes ``low, high`` and ``low_b, high_b`` come as near as ``limit``, a squared distance."""
+    gaps = F.zip_with(
+        F.zip_with("low", "high_b", lambda a, b: a - b), F.zip_with("low_b", "high", lambda a, b: a - b),
+        lambda a, b: F.greatest(a, b, F.lit(0.0)),
+    )
+    return F.aggregate(gaps, F.lit(0.0), lambda s, x: s + x * x) <= limit
+
+
+def _near_intervals(parts: DataFrame, limit: float) -> DataFrame:
+    """``part, part_b``: pairs of intervals, each with itself too, that may hold vectors within ``limit``."""
+
+    def second(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{c}_b" for c in ("run", "part", "low", "high")})
+
+    def around(side: str, outermost: Callable[[Column], Column]) -> Column:
+        return F.array(*(F.coalesce(outermost(F.get(side, i)), F.lit(0.0)) for i in range(GRID_DIMS))).alias(side)
+
+    boxes = parts.select("label", "dims", F.shiftright("part", RUN_BITS).alias("run"), "part", "low", "high")
+    runs = boxes.groupBy("label", "dims", "run").agg(around("low", F.min), around("high", F.max))
+    near_runs = (
+        runs.join(second(runs), ["label", "dims"]).where((F.col("run") <= F.col("run_b")) & _boxes_near(limit))
+        .select("label", "dims", "run", "run_b")
+    )
+    return (
+        near_runs.join(boxes, ["label", "dims", "run"]).join(second(boxes), ["label", "dims", "run_b"])
+        .where((F.col("part") <= F.col("part_b")) & _boxes_near(limit)).select("part", "part_b")
     )
 
 
@@ -150,19 +182,9 @@ def vector_components(vectors: DataFrame, min_cosine: float = 0.98, id_col: str
     )
     axes = _principal_axes(usable, GRID_DIMS)
     width = float(np.sqrt(2 - 2 * min_cosine)) or 1e-9
-    parts = _intervals(usable, axes, width).withColumn("part", F.xxhash64("label", "dims", "low", "high", "rows")).checkpoint()
-    box = parts.select("label", "dims", "part", "low", "high")
-    other = box.select("label", "dims", *(F.col(c).alias(f"{c}_b") for c in ("part", "low", "high")))
-    gaps = F.zip_with(
-        F.zip_with("low", "high_b", lambda a, b: a - b), F.zip_with("low_b", "high", lambda a, b: a - b),
-        lambda a, b: F.greatest(a, b, F.lit(0.0)),
-    )
-    distance = F.aggregate(gaps, F.lit(0.0), lambda s, x: s + x * x)
-    pairs = (
-        box.join(other, ["label", "dims"])
-        .where((F.col("part") <= F.col("part_b")) & (distance <= 2 - 2 * min_cosine + _SLACK))
-        .select("part", "part_b")
-    )
+    # Numbers rise along the grid order, so that runs of intervals lie close together.
+    parts = _intervals(usable, axes, width).withColumn("part", F.monotonically_increasing_id()).checkpoint()
+    pairs = _near_intervals(parts, 2 - 2 * min_cosine + _SLACK)
     held = parts.select("part", "dims", "rows", "units")
     joined = pairs.join(held, "part").join(
         held.select(F.col("part").alias("part_b"), F.col("rows").alias("rows_b"), F.col("units").alias("units_b")), "part_b"

@@ -31,6 +31,8 @@ STEPS = 5
 #: The least standard deviation of a statistic, so that one that is the same in
 #: most documents doesn't reject every small departure.
 FLOOR = 0.12
+#: A group's rows are dealt over so many slots where they meet its estimate.
+SLOTS = 64
 #: How far out a document must lie, in standard deviations of a normal spread.
 CUT_SIGMAS = 6.0
 _DIMS = 5
@@ -78,6 +80,11 @@ def _distance() -> Column:
     return sum(terms[1:], terms[0])
 
 
+def _each_slot(groups: DataFrame) -> DataFrame:
+    """A copy of each group's row for every slot, so that no task has to take a whole group."""
+    return groups.withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLOTS - 1).cast("long"))))
+
+
 def _inverted(moments: DataFrame) -> DataFrame:
     """``group, n, centre, inverse`` from each group's mean and mean products; one small row per group."""
 
@@ -100,7 +107,7 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """``group, centre, inverse, cut`` of each group with enough rows; ``rows`` has ``group`` and the statistics."""
+    """``group, centre, inverse, cut`` of each group with enough rows; ``rows`` has ``group, slot`` and the statistics."""
     quartiles = [F.percentile_approx(s, [0.25, 0.5, 0.75], 1000).alias(s) for s in _STATS]
     start = rows.groupBy("group").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= MIN_FIT)
     spreads = [F.pow((F.col(s)[2] - F.col(s)[0]) / 1.349, 2) for s in _STATS]
@@ -108,10 +115,10 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     products = [centres[i] * centres[j] + (spreads[i] if i == j else 0) for i in range(_DIMS) for j in range(_DIMS)]
     estimate = _inverted(start.select("group", "n", F.array(*centres).alias("centre"), F.array(*products).alias("products")))
     for _ in range(STEPS):
-        far = rows.join(estimate, "group").select("group", *_STATS, _distance().alias("far"))
+        far = rows.join(_each_slot(estimate), ["group", "slot"]).select("group", "slot", *_STATS, _distance().alias("far"))
         radius = far.groupBy("group").agg(F.percentile_approx("far", CORE, 1000).alias("radius")).checkpoint()
-        estimate = _inverted(_moments(far.join(radius, "group").where("far <= radius")))
-    far = rows.join(estimate, "group").select("group", _distance().alias("far"))
+        estimate = _inverted(_moments(far.join(_each_slot(radius), ["group", "slot"]).where("far <= radius")))
+    far = rows.join(_each_slot(estimate), ["group", "slot"]).select("group", _distance().alias("far"))
     # The core is narrower than its group: scale by where the group's median lies and should lie.
     middle = far.groupBy("group").agg(F.percentile_approx("far", 0.5, 1000).alias("middle"))
     cut = _chi_square(CUT_SIGMAS) * F.greatest(F.lit(1.0), F.col("middle") / _chi_square(0.0))
@@ -126,19 +133,22 @@ def quality_report(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    counted = base_counts(docs).withColumn("base_failed", failed).withColumns(_statistics()).checkpoint()
+    slot = F.monotonically_increasing_id() % SLOTS
+    counted = base_counts(docs).withColumn("base_failed", failed).withColumns(_statistics() | {"slot": slot}).checkpoint()
     lang, source = (F.to_json(F.struct(c)) for c in ("lang", "source"))
     sizes = (
         counted.where(~F.col("base_failed")).groupBy(lang.alias("of_lang"), source.alias("of_source"))
         .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
         .select("of_lang", "of_source").checkpoint()
     )
-    grouped = counted.join(sizes, (lang == F.col("of_lang")) & (source == F.col("of_source")), "left").withColumn(
+    sizes = _each_slot(sizes).withColumnRenamed("slot", "of_slot")
+    same_group = (lang == F.col("of_lang")) & (source == F.col("of_source")) & (F.col("slot") == F.col("of_slot"))
+    grouped = counted.join(sizes, same_group, "left").withColumn(
         "group", F.concat(lang, F.coalesce("of_source", F.lit("")))
-    ).drop("of_lang", "of_source").checkpoint()
-    estimates = robust_estimates(grouped.where(~F.col("base_failed")).select("group", *_STATS))
+    ).drop("of_lang", "of_source", "of_slot").checkpoint()
+    estimates = robust_estimates(grouped.where(~F.col("base_failed")).select("group", "slot", *_STATS))
     outlier = F.coalesce(_distance() > F.col("cut"), F.lit(False))
-    return grouped.join(estimates, "group", "left").select(
+    return grouped.join(_each_slot(estimates), ["group", "slot"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & ~outlier).alias("kept"),
     )
