@@ -5,7 +5,8 @@ same anchor in it: the string's piece of ``GRAM`` bytes with the least hash.
 Only the surroundings of anchors that repeat are compared, so the work follows
 the repeated text and not the corpus.  Surroundings with the same anchor meet in
 one shard, whose suffixes are sorted in numpy by doubling the compared length
-(Larsson-Sadakane: what is already unique is left alone).  As one length
+(Larsson-Sadakane: what is already unique is left alone), from hashed keys of a
+quarter of a string on.  As one length
 matters, the last ranks tell which common prefixes reach it.  Anchors with many
 different surroundings are dealt over several shards, which are merged pair by
 pair.
@@ -28,8 +29,8 @@ GRAM = 128
 _STARTS = SPAN - GRAM + 1
 #: Surroundings of one anchor in one shard.
 SHARD = 2048
-#: Bytes whose suffixes are sorted at once; more only if one pair of shards has more.
-SORTED_BYTES = 1 << 20
+#: Bytes whose suffixes are sorted at once, few enough for a core's cache; more only if one pair of shards has more.
+SORTED_BYTES = 1 << 18
 _CHUNK = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
@@ -71,6 +72,26 @@ def _around(raw: bytes, place: int) -> bytes:
     return raw[max(0, place - _STARTS + 1) : place + SPAN]
 
 
+def _first_keys(text: np.ndarray) -> tuple[np.ndarray, int]:
+    """A key for the bytes from each place on, and how many bytes it stands for: about a quarter of a string.
+
+    Seven bytes are a key as they are; keys of neighbours are then hashed into
+    one for up to twice as many bytes, which is far cheaper than sorting them.
+    """
+    n, depth = len(text), 7
+    padded = np.append(text, np.zeros(depth, np.uint8)).astype(np.uint64)
+    key = padded[:n].copy()
+    for k in range(1, depth):
+        key = (key << np.uint64(8)) | padded[k : n + k]
+    while depth < SPAN // 4:
+        step = min(depth, SPAN // 4 - depth)
+        mixed = (key ^ (key >> np.uint64(31))) * np.uint64(_BASE)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xD6E8FEB86659FD93)
+        mixed[: n - step] += key[step:]
+        key, depth = mixed, depth + step
+    return key, depth
+
+
 def repeated_starts(parts: list[bytes], origins: np.ndarray) -> np.ndarray:
     """For each byte of the joined parts: does a string that starts there also start elsewhere?
 
@@ -78,16 +99,15 @@ def repeated_starts(parts: list[bytes], origins: np.ndarray) -> np.ndarray:
     place; a string found at one place through two parts doesn't repeat.
     """
     sizes = np.array([len(p) for p in parts])
-    text = np.frombuffer(b"".join(parts), np.uint8).astype(np.int64)
+    text = np.frombuffer(b"".join(parts), np.uint8)
     n = len(text)
     begins = np.cumsum(sizes) - sizes
     inside = np.arange(n) - np.repeat(begins, sizes)
     left = np.repeat(sizes, sizes) - inside
-    depth = 7
-    padded = np.append(text, np.zeros(depth, np.int64))
-    key = sum(padded[k : n + k] << (8 * (depth - 1 - k)) for k in range(depth))
+    key, depth = _first_keys(text)
     rank = np.zeros(n + SPAN, np.int64)
-    active = np.arange(n)
+    active = np.flatnonzero(left >= depth)
+    key = key[active]
     step = 0
     while True:
         # Equal keys share a rank; what is unique, or too short to matter, needs no more comparing.
@@ -196,15 +216,14 @@ def _search(surroundings: DataFrame, kind: str) -> DataFrame:
         held = None
         for frame in frames:
             held = frame if held is None else pd.concat([held, frame], ignore_index=True)
-            while True:
-                upto = np.cumsum(held["bytes"].map(len).to_numpy())
-                new = (held[group] != held[group].shift()).any(axis=1).to_numpy()
-                cuts = np.flatnonzero(new & (upto > SORTED_BYTES))  # where a pair of shards begins, after enough bytes
-                cuts = cuts[cuts > 0]
-                if not len(cuts):
-                    break
-                yield covered(held.iloc[: cuts[0]])
-                held = held.iloc[cuts[0] :].reset_index(drop=True)
+            upto = np.cumsum(held["bytes"].map(len).to_numpy())
+            heads = np.flatnonzero((held[group] != held[group].shift()).any(axis=1).to_numpy())[1:]  # of pairs of shards
+            before = upto[heads - 1]
+            at = done = 0
+            while (k := np.searchsorted(before, done + SORTED_BYTES)) < len(heads):
+                yield covered(held.iloc[at : heads[k]])
+                at, done = heads[k], before[k]
+            held = held.iloc[at:].reset_index(drop=True)
         if held is not None and len(held):
             yield covered(held)
 
