@@ -6,10 +6,9 @@ Only the surroundings of anchors that repeat are compared, so the work follows
 the repeated text and not the corpus.  Surroundings with the same anchor meet in
 one shard, whose suffixes are sorted in numpy by doubling the compared length
 (Larsson-Sadakane: what is already unique is left alone), from hashed keys of a
-quarter of a string on.  As one length
-matters, the last ranks tell which common prefixes reach it.  Anchors with many
-different surroundings are dealt over several shards, which are merged pair by
-pair.
+quarter of a string on.  As one length matters, the last ranks tell which common
+prefixes reach it.  Anchors with many different surroundings are dealt over
+several shards, which are merged pair by pair.
 """
 
 from __future__ import annotations
