@@ -6,6 +6,8 @@ small tables joined back by broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,3 +145,22 @@ def main_channel(clean: DataFrame) -> DataFrame:
     """Each customer's most frequent marketing channel (ties: smallest)."""
     return most_frequent(clean, CUSTOMER, "marketing_channel", alias="channel")
 
+
+
+def filter_customers(c360: DataFrame, clean: DataFrame, channels: Sequence[str] | None = None,
+                     regions: Sequence[str] | None = None, segments: Sequence[str] | None = None) -> DataFrame:
+    """Customers whose usual channel, region and segment are in the lists given, with their value and churn risk.
+
+    The usual value is the one on most of a customer's clean lines.  Without a
+    list any value passes, null too; an empty list passes nobody.
+    """
+    keys = ["company_id", "customer_key"]
+    out = c360.select(*keys, "clv", "value_tier", "churn_score")
+    for name, column, wanted in (("channel", "marketing_channel", channels), ("region", "region", regions),
+                                 ("segment", "segment", segments)):
+        usual = most_frequent(clean, keys, column, alias=name)
+        if wanted is None:
+            out = out.join(usual, keys, "left")
+        else:
+            out = out.join(usual.where(F.col(name).isin(sorted({w.strip().lower() for w in wanted}))), keys)
+    return out.select(*keys, "channel", "region", "segment", "clv", "value_tier", "churn_score")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,3 +101,10 @@ def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_tenure_range(spark: SparkSession, data_dir: str, low: float = 1.0, high: float = 3.0) -> DataFrame:
     """Customers whose tenure in years lies in [low, high]."""
     return base.Workspace(spark, data_dir, shared_customers=True).c360.where(F.col("tenure_years").between(low, high))
+
+
+def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str] | None = ("web", "email"),
+                     regions: Sequence[str] | None = ("north", "south"), segments: Sequence[str] | None = None) -> DataFrame:
+    """Customers of chosen marketing channels, regions and segments with their value and churn risk."""
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    return extras.filter_customers(ws.c360, ws.clean, channels, regions, segments)
