@@ -1,41 +1,22 @@
 """Exact grouped quantiles, value-edge binning, modes and guarded arithmetic.
 
 Quantiles here are exact (linear interpolation between order statistics at
-position ``p * (n - 1)``), yet no group is ever gathered into one task: a
-bounded-memory sketch splits each group's values into buckets, bucket counts
-give every bucket's rank offset, and only the few buckets that hold a wanted
-rank are counted value by value.  A group holding a third of all rows is spread
-over as many tasks as its rows occupy; ties collapse into one count.
+position ``p * (n - 1)``), yet no task ever holds a group's values: a sketch of
+bounded size brackets each wanted rank, and only values inside the brackets
+are told apart.  A group holding a third of all rows is combined on the map side.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.session import shared_dir
+from clientele.session import scratch_path, shared_dir
 
-DEFAULT_BUCKETS = 128
-SKETCH_ACCURACY = 20000
-# Largest group (rows) whose values may be held by one task in Spark's exact
-# ``percentile`` buffer; bigger groups take the bucketed path.
-MAX_GROUP_ROWS = 2_000_000
-_largest_seen: dict[tuple, int] = {}
-# Known upper bound of rows per company for the plans being built (see assume_rows_per_company).
-_company_rows: ContextVar[int | None] = ContextVar("company_rows", default=None)
-
-
-def assume_rows_per_company(bound: int | None) -> None:
-    """Declare that no company has more than ``bound`` rows in the inputs of the plans built next.
-
-    Raw order lines per company bound every company-keyed group derived from
-    them (customers, clean lines, uploads), so one count of the raw table
-    replaces a size check per quantile.
-    """
-    _company_rows.set(bound)
+# Ranks of the sketch are off by at most a group's rows divided by this number.
+SKETCH_ACCURACY = 20_000
 
 
 def _c(col: Column | str) -> Column:
@@ -73,22 +54,12 @@ def not_nan(col: Column | str) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def largest_group(df: DataFrame, keys: Sequence[str]) -> int:
-    """Rows in the largest group of ``keys`` (one small job, remembered per plan)."""
-    memo = (df.semanticHash(), tuple(keys))
-    if memo not in _largest_seen:
-        row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()
-        _largest_seen[memo] = int(row[0] or 0)
-    return _largest_seen[memo]
-
-
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
     measures: Mapping[str, Column | str],
     probs: Sequence[float],
-    max_group_rows: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles of several measures per group.
 
@@ -97,88 +68,36 @@ def exact_quantiles(
     Null and NaN values are ignored; a group whose measure has no value gets
     null for that measure.
 
-    When every group has at most ``max_group_rows`` rows (checked), Spark's
-    exact ``percentile`` aggregate is used; otherwise the bucketed path, whose
-    memory per task does not grow with the group.
+    The measured columns are written once.  In groups of more than ``accuracy``
+    values, ``percentile_approx`` gives two values around every wanted rank,
+    twice its error apart from it; values outside these brackets are moved to the
+    nearest bracket end below them, which keeps the order and every wanted rank,
+    so that ``percentile`` stays exact and counts few distinct values per group.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    bound = MAX_GROUP_ROWS if max_group_rows is None else max_group_rows
-    known = _company_rows.get() if "company_id" in keys and max_group_rows is None else None
-    if bound > 0 and (known if known is not None else largest_group(df, keys)) <= bound:
-        aggs = []
-        for name, col in measures.items():
-            v = not_nan(_c(col).cast("double"))
-            n = F.count(v)
-            aggs += [F.when(n > 0, F.percentile(v, F.array(*[F.lit(p) for p in probs]))).alias(name),
-                     n.alias(f"{name}_n")]
-        return df.groupBy(*keys).agg(*aggs)
-    return _bucketed_quantiles(df, keys, measures, probs, buckets)
-
-
-def _bucketed_quantiles(df: DataFrame, keys: list[str], measures: Mapping[str, Column | str],
-                        probs: list[float], buckets: int) -> DataFrame:
-    gk = keys + ["_m"]
-    stacked = df.select(
-        *keys,
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("_m"), _c(col).cast("double").alias("_v"))
-            for name, col in measures.items()
-        ])).alias("_s"),
-    ).select(*keys, "_s._m", "_s._v").where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    # The values are read several times below; written once, nested calls don't derive them again.
-    shared_dir(df.sparkSession)
-    stacked = stacked.checkpoint()
-
-    splits = [i / buckets for i in range(1, buckets)]
-    sketch = stacked.groupBy(*gk).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", splits, SKETCH_ACCURACY).alias("_splits"),
-    )
-    tagged = stacked.join(sketch.select(*gk, "_splits"), gk).select(
-        *gk, "_v", F.size(F.filter("_splits", lambda s: s < F.col("_v"))).alias("_b")
-    )
-    # Rank offset of every bucket inside its group (a few rows per group).
-    before = Window.partitionBy(*gk).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy(*gk, "_b").agg(F.count(F.lit(1)).alias("_bc"))
-        .withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0)))
-    )
-    wanted = sketch.select(
-        *gk, "_n", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("_j", "_p")
-    ).withColumn("_pos", F.col("_p") * (F.col("_n") - 1)) \
-     .withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    ranks = wanted.select(*gk, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_r")).distinct()
-    located = ranks.join(offsets, gk).where(
-        (F.col("_r") >= F.col("_off")) & (F.col("_r") < F.col("_off") + F.col("_bc"))
-    ).select(*gk, "_b", "_r", (F.col("_r") - F.col("_off")).alias("_lr"))
-    # Value counts inside the buckets that hold a wanted rank only.
-    upto = Window.partitionBy(*gk, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    values = (
-        tagged.join(located.select(*gk, "_b").distinct(), gk + ["_b"], "left_semi")
-        .groupBy(*gk, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-        .withColumn("_cum", F.sum("_vc").over(upto))
-    )
-    picked = located.join(values, gk + ["_b"]).where(
-        (F.col("_lr") < F.col("_cum")) & (F.col("_lr") >= F.col("_cum") - F.col("_vc"))
-    ).select(*gk, "_r", F.col("_v").alias("_val"))
-    lo = picked.select(*gk, F.col("_r").alias("_lo"), F.col("_val").alias("_vlo"))
-    hi = picked.select(*gk, F.col("_r").alias("_hi"), F.col("_val").alias("_vhi"))
-    interp = wanted.join(lo, gk + ["_lo"]).join(hi, gk + ["_hi"]).select(
-        *gk, "_n", "_j",
-        (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * (F.col("_pos") - F.col("_lo"))).alias("_q"),
-    )
-    per_measure = interp.groupBy(*gk).agg(
-        F.max("_n").alias("_n"),
-        F.transform(F.array_sort(F.collect_list(F.struct("_j", "_q"))), lambda s: s["_q"]).alias("_qs"),
-    )
-    out = per_measure.groupBy(*keys).agg(*[
-        agg for name in measures for agg in (
-            F.max(F.when(F.col("_m") == name, F.col("_qs"))).alias(name),
-            F.max(F.when(F.col("_m") == name, F.col("_n"))).alias(f"{name}_n"),
+    keys, names = list(keys), list(measures)
+    path = scratch_path(df.sparkSession, "quantile-input")
+    df.select(*keys, *[not_nan(_c(c).cast("double")).alias(n) for n, c in measures.items()]).write.parquet(path)
+    values = df.sparkSession.read.parquet(path)
+
+    margin = 2.0 / accuracy
+    ends = [end for p in probs for end in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    brackets = values.groupBy(*[F.col(k).alias(f"_k_{k}") for k in keys]).agg(
+        *[F.when(F.count(n) > accuracy, F.percentile_approx(n, ends, accuracy)).alias(f"_ends_{n}") for n in names])
+    if "company_id" in keys:
+        brackets = per_company(brackets)
+    same_group = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return values.join(brackets, same_group).groupBy(*keys).agg(*[
+        agg for n in names for agg in (
+            F.percentile(_into_brackets(F.col(n), F.col(f"_ends_{n}"), len(probs)), [float(p) for p in probs]).alias(n),
+            F.count(n).alias(f"{n}_n"),
         )
     ])
-    return out
+
+
+def _into_brackets(value: Column, ends: Column, brackets: int) -> Column:
+    """``value`` if it lies in a bracket or there are none, else the nearest bracket end below it (or the lowest end)."""
+    reached = [F.when(value >= ends[2 * i], F.least(value, ends[2 * i + 1])) for i in range(brackets)]
+    return F.when(value.isNull() | ends.isNull(), value).otherwise(F.greatest(F.array_min(ends), *reached))
 
 
 def bin_by_edges(value: Column | str, edges: Column | str) -> Column:

@@ -1,12 +1,11 @@
 """Shared building blocks of the jobs: raw tables to the customer table.
 
 A :class:`Workspace` belongs to one job run and builds each shared table once.
-Within one plan Spark reuses identical shuffle stages, so for single-path jobs
-the customer tables stay lazy.  Jobs that read the customer tables in several
-separate steps (``shared_customers=True``: views, signals, alerts) write the
-metrics, CLV and customer-360 tables once to the cluster's checkpoint folder and
-read them back, which also cuts their lineage (a lost executor does not force a
-recomputation from the raw lines).
+The customer metrics are written to the cluster's checkpoint folder and read
+back, as every value, score and quantile is derived from them; this also cuts
+their lineage (a lost executor does not force a recomputation from the raw
+lines).  Jobs that read the customer-360 table in several separate steps
+(``shared_customers=True``: views, signals, alerts) write that table as well.
 """
 
 from __future__ import annotations
@@ -15,17 +14,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import functions as F
-
-from clientele.functions import stats
 from clientele.operators import churn, cleaning, customers, value, views
 from clientele.session import scratch_path
 from clientele.sources.tables import read_table
 
 
-_bounds: dict[tuple, int] = {}
-
-
 class Workspace:
     """Lazily built shared tables of one job run over ``data_dir``."""
 
@@ -34,19 +27,10 @@ class Workspace:
         self.spark = spark
         self.data_dir = data_dir
         self.materialize = materialize
-        # Jobs that read the customer tables in several separate steps write them once.
+        # Jobs that read the customer-360 table in several separate steps write it once.
         self.shared_customers = shared_customers
         if clean is not None:
             self.__dict__["clean"] = clean
-        stats.assume_rows_per_company(self.company_row_bound())
-
-    def company_row_bound(self) -> int:
-        """Raw order lines of the largest company: an upper bound of any company-keyed group."""
-        memo = (self.data_dir, "order_lines")
-        if memo not in _bounds:
-            row = self.raw("order_lines").groupBy("company_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()
-            _bounds[memo] = int(row[0] or 0)
-        return _bounds[memo]
 
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -69,7 +53,7 @@ class Workspace:
         """Roll-up plus behaviour metrics, one row per customer."""
         lines = self.clean
         m = customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
-        return self._cut(m, "customers") if self.shared_customers else m
+        return self._cut(m, "customers")
 
     @property
     def rollup(self) -> DataFrame:
@@ -87,8 +71,7 @@ class Workspace:
     @cached_property
     def clv(self) -> DataFrame:
         """Predicted, discounted and capped CLV with tier (12 months at 10 %)."""
-        v = value.predicted_clv(self.metrics)
-        return self._cut(v, "clv") if self.shared_customers else v
+        return value.predicted_clv(self.metrics)
 
     @cached_property
     def scores(self) -> DataFrame:

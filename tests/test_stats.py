@@ -26,11 +26,11 @@ def _values():
     return pd.DataFrame(rows, columns=["g", "v"])
 
 
-@pytest.mark.parametrize("bound", [0, None])
-def test_exact_quantiles_match_numpy(spark, bound):
+@pytest.mark.parametrize("accuracy", [20, 200, 20_000])
+def test_exact_quantiles_match_numpy(spark, accuracy):
     pdf = _values()
     df = spark.createDataFrame(pdf, "g long, v double")
-    got = {r.g: r for r in exact_quantiles(df, ["g"], {"v": "v"}, PROBS, max_group_rows=bound, buckets=16).collect()}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], {"v": "v"}, PROBS, accuracy=accuracy).collect()}
     for g, sub in pdf.groupby("g"):
         vals = sub["v"].dropna().to_numpy()
         if len(vals) == 0:
@@ -40,6 +40,15 @@ def test_exact_quantiles_match_numpy(spark, bound):
         assert got[g].v_n == len(vals)
 
 
+@pytest.mark.parametrize("p", [0.2, 0.5, 0.8, 0.99])
+def test_one_quantile_of_groups_around_the_sketch_bound(spark, p):
+    rng = np.random.default_rng(11)
+    pdf = pd.DataFrame([(g, float(x)) for g in range(1, 80) for x in rng.normal(size=g)], columns=["g", "v"])
+    got = exact_quantiles(spark.createDataFrame(pdf), ["g"], {"v": "v"}, [p], accuracy=20).collect()
+    want = pdf.groupby("g").v.quantile(p)
+    assert len(got) == 79 and all(abs(r.v[0] - want[r.g]) < 1e-12 for r in got)
+
+
 def test_bins_share_ties_and_skip_equal_edges(spark):
     # values 1,1,1,1,2,3 have quintile edges 1,1,1,1.4,2.2,3: bins 2 and 3 stay empty
     df = spark.createDataFrame([(float(x),) for x in [1, 1, 1, 1, 2, 3]], "x double")
