@@ -76,8 +76,9 @@ def exact_quantiles(
     """
     keys, names = list(keys), list(measures)
     path = scratch_path(df.sparkSession, "quantile-input")
-    df.select(*keys, *[not_nan(_c(c).cast("double")).alias(n) for n, c in measures.items()]).write.parquet(path)
-    values = df.sparkSession.read.parquet(path)
+    measured = df.select(*keys, *[not_nan(_c(c).cast("double")).alias(n) for n, c in measures.items()])
+    measured.write.parquet(path)
+    values = df.sparkSession.read.schema(measured.schema).parquet(path)
 
     margin = 2.0 / accuracy
     ends = [end for p in probs for end in (max(p - margin, 0.0), min(p + margin, 1.0))]

@@ -35,13 +35,13 @@ class Workspace:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def _cut(self, df: DataFrame, name: str) -> DataFrame:
+    def cut(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once below the shared folder and continue from the written table."""
         if not self.materialize:
             return df
         path = scratch_path(self.spark, name)
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -53,7 +53,7 @@ class Workspace:
         """Roll-up plus behaviour metrics, one row per customer."""
         lines = self.clean
         m = customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
-        return self._cut(m, "customers")
+        return self.cut(m, "customers")
 
     @property
     def rollup(self) -> DataFrame:
@@ -82,4 +82,4 @@ class Workspace:
     def c360(self) -> DataFrame:
         """The customer-360 table."""
         c = views.customer_360(self.metrics, self.bootstrap, self.clv, self.scores)
-        return self._cut(c, "customer_360") if self.shared_customers else c
+        return self.cut(c, "customer_360") if self.shared_customers else c

@@ -6,7 +6,8 @@ Layout below ``out_dir``:
 - ``customers/company_id=..`` (the wide customer table),
 - ``uploads/company_id=../upload_id=..`` and ``upload_catalog/`` (re-registering replaces),
 - ``alert_settings/`` and ``recommendations/`` (versioned: readers see one complete version),
-- ``analyses/`` (the analysis store), ``alert_log/`` and ``metric_snapshots/`` (appended),
+- ``analyses/`` (the analysis store), ``alert_log/``, ``metric_snapshots/``, ``agent_cycles/`` and
+  ``cycle_signals/`` (what each review cycle checked and found) (appended),
 - ``models/churn`` with ``churn_metrics/`` and ``churn_importance/``,
 - ``exports/customers/company_id=..`` (CSV with header, replaced as a whole).
 """
@@ -15,13 +16,28 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clientele.operators import cleaning, customers, logs, ml, profiling, series, signals, views
 from clientele.operators.logs import ts_literal
-from clientele.plans import base, model_jobs
+from clientele.plans import base, model_jobs, signal_jobs
 from clientele.sources import fs, store
+from clientele.sources.schemas import SCHEMAS
+
+
+def log_so_far(ws: base.Workspace, out_dir: str, name: str) -> DataFrame:
+    """The given log ``name`` and what earlier runs appended to it below ``out_dir``."""
+    given, path = ws.raw(name), fs.join(out_dir, name)
+    if not fs.exists(ws.spark, path):
+        return given
+    return given.unionByName(ws.spark.read.schema(SCHEMAS[name]).parquet(path))
+
+
+def numbered(rows: DataFrame, log: DataFrame, id_column: str, order: list[str]) -> DataFrame:
+    """``rows`` (a few per company) with ids that follow the largest one in ``log``."""
+    last = log.agg(F.coalesce(F.max(id_column), F.lit(0))).first()[0]
+    return rows.withColumn(id_column, (F.row_number().over(Window.orderBy(*order)) + F.lit(last)).cast("bigint"))
 
 
 def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -114,55 +130,78 @@ def run_export_customer_features(spark: SparkSession, data_dir: str, out_dir: st
     return rows
 
 
-def _alert_rows(df: DataFrame, alert_type: str, details: F.Column, risk: F.Column) -> DataFrame:
+def _alert_rows(df: DataFrame, alert_type: str, details: F.Column, risk: F.Column, now: dt.datetime) -> DataFrame:
     return df.select("company_id", F.lit(alert_type).alias("alert_type"), risk.cast("double").alias("risk_level"),
                      F.to_json(details).alias("details_json"), F.lit("delivered").alias("status"),
-                     F.current_timestamp().cast("timestamp_ntz").alias("created_at"))
+                     ts_literal(now).alias("created_at"), ts_literal(now).alias("delivered_at"))
+
+
+def _append_alerts(rows: DataFrame, log: DataFrame, out_dir: str) -> DataFrame:
+    rows = numbered(rows, log, "alert_id", ["company_id", "alert_type"])
+    rows.write.mode("append").partitionBy("company_id").parquet(fs.join(out_dir, "alert_log"))
+    return rows
 
 
 def run_alerts(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
     """Raise churn and sales alerts and append them, details as JSON, to the alert log."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     settings = logs.alert_settings_current(ws.raw("companies"), ws.raw("alert_setting_changes"))
-    gate = logs.alert_frequency_gate(settings, ws.raw("alert_log"), now)
+    log = log_so_far(ws, out_dir, "alert_log")
+    gate = logs.alert_frequency_gate(settings, log, now)
     churn = signals.churn_alert(ws.c360, settings, gate)
     monthly = series.monthly_sales(ws.clean)
     sales = signals.sales_decline_alert(monthly, series.sales_decline_factors(monthly), settings, gate)
     rows = _alert_rows(churn, "churn", F.struct("customer_count", "total_value", F.col("top").alias("highest_risk_customers")),
-                       F.col("risk_level")).unionByName(_alert_rows(
+                       F.col("risk_level"), now).unionByName(_alert_rows(
         sales, "sales", F.struct("current_sales", "previous_sales", "change_amount",
                                  F.col("decline_pct").alias("decline_percentage"), "current_month", "previous_month",
-                                 "factors"), F.col("decline_pct") / 100.0))
-    rows.write.mode("append").partitionBy("company_id").parquet(fs.join(out_dir, "alert_log"))
-    return rows
+                                 "factors"), F.col("decline_pct") / 100.0, now))
+    return _append_alerts(rows, log, out_dir)
 
 
 def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
-    """One review cycle: record the value snapshot, append churn-spike recommendations and write the
-    observed outcomes into a new version of the recommendation log."""
-    from clientele.plans import signal_jobs
+    """One review cycle on the given logs and those of earlier runs.
 
+    Appends the cycle of each company, the signals it checked, its value
+    snapshot and one churn alert per company whose churn signal fires.  New
+    churn recommendations and observed outcomes go into a new version of the
+    recommendation log, so the next cycle knows whom this one has targeted.
+    """
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    result = signal_jobs.signal_cycle(spark, data_dir, now)
-    change = logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))
-    change.select("company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),
-                  ts_literal(now).alias("recorded_at")) \
-        .write.mode("append").parquet(fs.join(out_dir, "metric_snapshots"))
-    recs = ws.raw("recommendations")
-    spike = signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles"))
-    new_recs = spike.select(
-        F.lit(None).cast("bigint").alias("rec_id"), F.lit(None).cast("bigint").alias("cycle_id"), "company_id",
-        F.lit("churn_spike").alias("signal_type"),
-        F.concat(F.lit("Churn spike: "), F.col("value_tier"), F.lit(" customers")).alias("title"),
-        F.format_string("%d customers newly at risk, value %.2f", F.col("customers"), F.col("tier_clv")).alias("body"),
-        F.col("targets").alias("target_customers"), "priority", F.lit("pending").alias("status"),
-        ts_literal(now).alias("created_at"), F.lit(None).cast("timestamp_ntz").alias("decided_at"),
-        F.lit(None).cast("string").alias("decided_by"), F.lit(None).cast("string").alias("outcome"),
-        F.lit(None).cast("timestamp_ntz").alias("outcome_recorded_at"))
+    recs = store.read_version(spark, fs.join(out_dir, "recommendations"))
+    recs = ws.raw("recommendations") if recs is None else recs
+    past, snapshots, alerts = [log_so_far(ws, out_dir, n) for n in ("agent_cycles", "metric_snapshots", "alert_log")]
+
+    spike = ws.cut(signals.signal_churn_spike(ws.c360, recs, past), "churn-spike")
+    cycles = ws.cut(numbered(ws.raw("companies").select("company_id"), past, "cycle_id", ["company_id"]), "cycle-ids")
+    result = ws.cut(signal_jobs.check_signals(ws, spike, recs, snapshots, now), "cycle-signals")
+
     outcomes = signals.observe_outcomes(recs, ws.c360, now).select("rec_id", F.col("outcome").alias("_new_outcome"))
-    updated = recs.join(outcomes, "rec_id", "left").withColumn(
+    observed = recs.join(outcomes, "rec_id", "left").withColumn(
         "outcome_recorded_at", F.when(F.col("_new_outcome").isNotNull(), ts_literal(now))
         .otherwise(F.col("outcome_recorded_at"))).withColumn(
-        "outcome", F.coalesce("_new_outcome", "outcome")).drop("_new_outcome").select(*recs.columns)
-    store.write_version(updated.unionByName(new_recs), fs.join(out_dir, "recommendations"))
+        "outcome", F.coalesce("_new_outcome", "outcome")).select(*recs.columns)
+    new_recs = numbered(spike.join(cycles, "company_id"), recs, "rec_id", ["company_id", "value_tier"]).select(
+        "rec_id", "cycle_id", "company_id", F.lit("churn_spike").alias("signal_type"),
+        F.concat(F.lit("Churn spike: "), F.col("value_tier"), F.lit(" customers")).alias("title"),
+        F.format_string("%d customers newly at risk, value %.2f", F.col("customers"), F.col("tier_clv")).alias("body"),
+        F.col("targets").alias("target_customers"), "priority", F.lit("pending").alias("status"),
+        ts_literal(now).alias("created_at"))
+    store.write_version(observed.unionByName(new_recs, allowMissingColumns=True), fs.join(out_dir, "recommendations"))
+
+    firing = spike.groupBy("company_id").agg(
+        F.sum("customers").alias("customer_count"), F.sum("tier_clv").alias("total_value"),
+        F.flatten(F.collect_list("targets")).alias("highest_risk_customers"))
+    _append_alerts(_alert_rows(firing, "churn", F.struct("customer_count", "total_value", "highest_risk_customers"),
+                               F.lit(signals.CHURN_SPIKE_THRESHOLD), now), alerts, out_dir)
+    logs.snapshot_change(ws.clv, snapshots).select(
+        "company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),
+        ts_literal(now).alias("recorded_at")).write.mode("append").parquet(fs.join(out_dir, "metric_snapshots"))
+    result.join(cycles, "company_id").write.mode("append").parquet(fs.join(out_dir, "cycle_signals"))
+    found = result.groupBy("company_id").agg(F.count_if("fired").alias("signals_found"), F.count_if("acted").alias("actions_taken"))
+    # Written last: a cycle that broke off is not counted as one.
+    cycles.join(found, "company_id").select(
+        "cycle_id", "company_id", F.lit("manual").alias("trigger"), ts_literal(now).alias("started_at"),
+        ts_literal(now).alias("finished_at"), F.lit("completed").alias("status"), "signals_found", "actions_taken",
+    ).write.mode("append").parquet(fs.join(out_dir, "agent_cycles"))
     return result

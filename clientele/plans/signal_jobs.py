@@ -83,16 +83,13 @@ def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.business_recommendations(ws.c360)
 
 
-def signal_cycle(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
-    """One review cycle per company: every signal checked, throttled and summarised, plus observations."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
-    trend = _trend(ws)
-    recs = ws.raw("recommendations")
-    companies = ws.raw("companies")
+def check_signals(ws: base.Workspace, spike: DataFrame, recs: DataFrame, snapshots: DataFrame, now: dt.datetime) -> DataFrame:
+    """Every signal of one review cycle, checked against the given logs."""
+    trend, companies = _trend(ws), ws.raw("companies")
     return signals.signal_cycle(
         companies,
-        signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles")),
-        signals.signal_clv_drop(logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))),
+        spike,
+        signals.signal_clv_drop(logs.snapshot_change(ws.clv, snapshots)),
         signals.signal_revenue_dip(trend, series.month_over_month(series.monthly_sales(ws.clean))),
         signals.signal_seasonal_anomaly(trend),
         signals.signal_throttle(recs, signals.default_candidates(companies), now),
@@ -100,6 +97,14 @@ def signal_cycle(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEF
     )
 
 
+def signal_cycle(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
+    """One review cycle per company: every signal checked, throttled and summarised, plus observations."""
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    recs = ws.raw("recommendations")
+    spike = signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles"))
+    return check_signals(ws, spike, recs, ws.raw("metric_snapshots"), now)
+
+
 def action_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action plan for every signal the review cycle fires, per company."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
