@@ -1,7 +1,8 @@
 """Quality rules: fixed rules on repetition and length, then robust outliers.
 
 Documents that pass the fixed rules are compared with others of their language
-and source.  The minimum-covariance-determinant estimate of each group's
+and source; those of a small source with their whole language, and those of a
+small language with the whole corpus.  The minimum-covariance-determinant estimate of each group's
 statistics is found by concentration steps: the three quarters of a group that
 lie nearest to its centre give the next centre and covariance.  Documents at a
 Mahalanobis distance that good ones practically never reach are rejected.
@@ -20,10 +21,9 @@ from pyspark.sql import functions as F
 from clientele.llm.text_stats import FIELDS, text_stats
 from clientele.session import shared_dir
 
-#: Sources with fewer documents than this in a language are judged together.
+#: Documents of a source with fewer than this in a language are judged by all of the
+#: language, and those of a language with fewer by the whole corpus.
 MIN_GROUP = 200
-#: Groups with fewer documents than this give no estimate and reject nothing.
-MIN_FIT = 50
 #: The share of a group that gives the estimate.
 CORE = 0.75
 #: Concentration steps; each lowers the determinant, and little changes after a few.
@@ -107,9 +107,9 @@ def _moments(rows: DataFrame) -> DataFrame:
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
-    """``group, centre, inverse, cut`` of each group with enough rows; ``rows`` has ``group, slot`` and the statistics."""
+    """``group, centre, inverse, cut`` of each group; ``rows`` has ``group, slot`` and the statistics."""
     quartiles = [F.percentile_approx(s, [0.25, 0.5, 0.75], 1000).alias(s) for s in _STATS]
-    start = rows.groupBy("group").agg(F.count("*").alias("n"), *quartiles).where(F.col("n") >= MIN_FIT)
+    start = rows.groupBy("group").agg(F.count("*").alias("n"), *quartiles)
     spreads = [F.pow((F.col(s)[2] - F.col(s)[0]) / 1.349, 2) for s in _STATS]
     centres = [F.col(s)[1] for s in _STATS]
     products = [centres[i] * centres[j] + (spreads[i] if i == j else 0) for i in range(_DIMS) for j in range(_DIMS)]
@@ -125,6 +125,31 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     return estimate.join(middle, "group").select("group", "centre", "inverse", cut.alias("cut")).checkpoint()
 
 
+def with_groups(counted: DataFrame) -> DataFrame:
+    """``counted`` with ``groups``: the groups whose estimates a row counts in, the one that judges it first.
+
+    Sizes are those of the rows that pass the base rules.  A language is a group
+    only where it has small sources, and the corpus only where it has small languages.
+    """
+    lang, source = (F.to_json(F.struct(c)) for c in ("lang", "source"))
+    sizes = (
+        counted.where(~F.col("base_failed")).groupBy(lang.alias("of_lang"), source.alias("of_source"))
+        .agg(F.count("*").alias("n")).checkpoint()
+    )
+    small = F.col("n") < MIN_GROUP
+    langs = sizes.groupBy("of_lang").agg(F.sum("n").alias("n"), F.max(small).alias("mixed")).checkpoint()
+    corpus = F.lit("corpus" if langs.where(small).head(1) else None)
+    by_source = _each_slot(sizes.where(~small).select("of_lang", "of_source"))
+    by_lang = _each_slot(langs.where(~small & F.col("mixed")).select(F.col("of_lang").alias("whole_lang")))
+    keyed = counted.withColumns({"of_lang": lang, "of_source": source})
+    return (
+        keyed.join(by_source.withColumn("own", F.concat("of_lang", "of_source")), ["of_lang", "of_source", "slot"], "left")
+        .join(by_lang.withColumnRenamed("slot", "lang_slot"),
+              (F.col("of_lang") == F.col("whole_lang")) & (F.col("slot") == F.col("lang_slot")), "left")
+        .select(*counted.columns, F.array_compact(F.array("own", "whole_lang", corpus)).alias("groups"))
+    )
+
+
 def quality_report(docs: DataFrame) -> DataFrame:
     """``doc_id``, base counts, ``base_failed`` and ``kept`` of every document.
 
@@ -135,20 +160,10 @@ def quality_report(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     slot = F.monotonically_increasing_id() % SLOTS
     counted = base_counts(docs).withColumn("base_failed", failed).withColumns(_statistics() | {"slot": slot}).checkpoint()
-    lang, source = (F.to_json(F.struct(c)) for c in ("lang", "source"))
-    sizes = (
-        counted.where(~F.col("base_failed")).groupBy(lang.alias("of_lang"), source.alias("of_source"))
-        .agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
-        .select("of_lang", "of_source").checkpoint()
-    )
-    sizes = _each_slot(sizes).withColumnRenamed("slot", "of_slot")
-    same_group = (lang == F.col("of_lang")) & (source == F.col("of_source")) & (F.col("slot") == F.col("of_slot"))
-    grouped = counted.join(sizes, same_group, "left").withColumn(
-        "group", F.concat(lang, F.coalesce("of_source", F.lit("")))
-    ).drop("of_lang", "of_source", "of_slot").checkpoint()
-    estimates = robust_estimates(grouped.where(~F.col("base_failed")).select("group", "slot", *_STATS))
-    outlier = F.coalesce(_distance() > F.col("cut"), F.lit(False))
+    grouped = with_groups(counted).withColumn("group", F.get("groups", F.lit(0))).checkpoint()
+    passed = grouped.where(~F.col("base_failed"))
+    estimates = robust_estimates(passed.select(F.explode("groups").alias("group"), "slot", *_STATS).checkpoint())
     return grouped.join(_each_slot(estimates), ["group", "slot"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~outlier).alias("kept"),
+        (~F.col("base_failed") & (_distance() <= F.col("cut"))).alias("kept"),
     )

@@ -224,6 +224,18 @@ def test_outliers_go_and_clean_texts_stay(spark, nothing):
     assert quality_rules.quality_report(nothing).count() == 0
 
 
+def test_outliers_of_small_sources_and_languages_go(spark):
+    rng = random.Random(17)
+    groups = [("en", "large")] * 300 + [("en", "small")] * 12 + [("fr", "other")] * 6
+    junk = {311, 317}  # the last one of the small source and of the small language
+    texts = [_text(rng, rng.randint(40, 200)) for _ in groups]
+    table = spark.createDataFrame(
+        [(i, "### ".join(t.split()) if i in junk else t, *g) for i, (t, g) in enumerate(zip(texts, groups))],
+        "doc_id long, text string, lang string, source string")
+    report = quality_rules.quality_report(table).collect()
+    assert len(report) == len(texts) and {r.doc_id for r in report if not r.kept} == junk
+
+
 def test_quality_model_tells_held_out_junk(spark):
     rng = random.Random(13)
     texts = [_text(rng, 80) if i % 2 else "### ".join(_text(rng, 80).split()) for i in range(200)] + [None, ""]
