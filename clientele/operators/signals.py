@@ -29,20 +29,37 @@ def _top_keys(df: DataFrame, group: list[str], k: int = TOP_TARGETS, alias: str
         F.transform(F.array_sort(F.collect_list(F.struct("_rn", "customer_key"))), lambda s: s["customer_key"]).alias(alias))
 
 
-def previous_churn_targets(recs: DataFrame, cycles: DataFrame) -> DataFrame:
+def targeted_customers(recs: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """``rec_id, company_id, customer_key`` of every customer that ``recs`` target.
+
+    A recommendation lists its most valuable targets; ``targets`` (``rec_id,
+    customer_key``) holds all of them for those that have more.
+    """
+    listed = recs.select("rec_id", "company_id", F.explode("target_customers").alias("_t")).select(
+        "rec_id", "company_id", customer_key("_t").alias("customer_key"))
+    if targets is not None:
+        listed = listed.unionByName(recs.select("rec_id", "company_id").join(targets, "rec_id").select(*listed.columns))
+    return listed.distinct()
+
+
+def previous_churn_targets(recs: DataFrame, cycles: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Customers targeted by each company's churn-spike recommendations of its latest such cycle."""
     spikes = recs.where((F.col("signal_type") == "churn_spike") & F.col("cycle_id").isNotNull())
     with_cycle = spikes.join(cycles.select("cycle_id", "started_at"), "cycle_id")
     latest = with_cycle.groupBy("company_id").agg(F.max_by("cycle_id", F.struct("started_at", "cycle_id")).alias("cycle_id"))
-    return spikes.join(latest, ["company_id", "cycle_id"]).select(
-        "company_id", F.explode("target_customers").alias("_t")).select(
-        "company_id", customer_key("_t").alias("customer_key")).distinct()
+    return targeted_customers(spikes.join(latest, ["company_id", "cycle_id"]), targets).select(
+        "company_id", "customer_key").distinct()
 
 
-def signal_churn_spike(c360: DataFrame, recs: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Customers newly above 60 % churn risk, grouped by value tier when at least three are new."""
+def newly_at_risk(c360: DataFrame, recs: DataFrame, cycles: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """The customer-360 rows above 60 % churn risk whom the latest churn-spike recommendations didn't target."""
     at_risk = c360.where(F.col("churn_score") > CHURN_SPIKE_THRESHOLD)
-    new = at_risk.join(previous_churn_targets(recs, cycles), ["company_id", "customer_key"], "left_anti")
+    return at_risk.join(previous_churn_targets(recs, cycles, targets), ["company_id", "customer_key"], "left_anti")
+
+
+def signal_churn_spike(c360: DataFrame, recs: DataFrame, cycles: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Customers newly above 60 % churn risk, grouped by value tier when at least three are new."""
+    new = newly_at_risk(c360, recs, cycles, targets)
     per_company = new.groupBy("company_id").agg(F.count(F.lit(1)).alias("_new"), F.sum("clv").alias("_value"))
     firing = per_company.where(F.col("_new") >= CHURN_SPIKE_MIN_NEW)
     new = new.join(firing.select("company_id"), "company_id", "left_semi")
@@ -96,15 +113,13 @@ def default_candidates(companies: DataFrame) -> DataFrame:
 
 
 def observe_outcomes(recs: DataFrame, c360: DataFrame, now: dt.datetime = DEFAULT_NOW,
-                     threshold: float = CHURN_SPIKE_THRESHOLD) -> DataFrame:
+                     threshold: float = CHURN_SPIKE_THRESHOLD, targets: DataFrame | None = None) -> DataFrame:
     """For open churn-spike recommendations: how many targets are still above the churn threshold."""
     cand = recs.where(
         (F.col("signal_type") == "churn_spike") & F.col("outcome").isNull() & F.col("status").isin("approved", "done")
         & (F.col("created_at") <= ts_literal(now - dt.timedelta(hours=1))) & (F.size("target_customers") > 0))
-    targets = cand.select("rec_id", "company_id", F.explode("target_customers").alias("_t")).select(
-        "rec_id", "company_id", customer_key("_t").alias("customer_key")).distinct()
     still = c360.where(F.col("churn_score") > threshold).select("company_id", "customer_key", F.lit(1).alias("_still"))
-    counts = targets.join(still, ["company_id", "customer_key"], "left").groupBy("rec_id", "company_id").agg(
+    counts = targeted_customers(cand, targets).join(still, ["company_id", "customer_key"], "left").groupBy("rec_id", "company_id").agg(
         F.count(F.lit(1)).cast("int").alias("targets"), F.count("_still").cast("int").alias("still"))
     outcome = (F.when(F.col("still") == 0, "resolved").when(F.col("still") == F.col("targets"), "confirmed")
                .otherwise("partially_confirmed"))

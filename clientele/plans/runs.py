@@ -5,7 +5,8 @@ Layout below ``out_dir``:
 - ``clean_lines/company_id=..`` and ``rejected_lines/`` (reason per line),
 - ``customers/company_id=..`` (the wide customer table),
 - ``uploads/company_id=../upload_id=..`` and ``upload_catalog/`` (re-registering replaces),
-- ``alert_settings/`` and ``recommendations/`` (versioned: readers see one complete version),
+- ``alert_settings/``, ``recommendations/`` and ``recommendation_targets/`` (every customer that a
+  recommendation targets) (versioned: readers see one complete version),
 - ``analyses/`` (the analysis store), ``alert_log/``, ``metric_snapshots/``, ``agent_cycles/`` and
   ``cycle_signals/`` (what each review cycle checked and found) (appended),
 - ``models/churn`` with ``churn_metrics/`` and ``churn_importance/``,
@@ -165,23 +166,34 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
     Appends the cycle of each company, the signals it checked, its value
     snapshot and one churn alert per company whose churn signal fires.  New
     churn recommendations and observed outcomes go into a new version of the
-    recommendation log, so the next cycle knows whom this one has targeted.
+    recommendation log, and all customers they target into the table of targets,
+    so the next cycle knows whom this one has targeted.
     """
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     recs = store.read_version(spark, fs.join(out_dir, "recommendations"))
     recs = ws.raw("recommendations") if recs is None else recs
     past, snapshots, alerts = [log_so_far(ws, out_dir, n) for n in ("agent_cycles", "metric_snapshots", "alert_log")]
 
-    spike = ws.cut(signals.signal_churn_spike(ws.c360, recs, past), "churn-spike")
+    targets = store.read_version(spark, fs.join(out_dir, "recommendation_targets"))
+    if targets is not None:
+        # A run that broke off may have left targets of recommendations that were never logged.
+        targets = targets.join(recs.select("rec_id"), "rec_id", "left_semi")
+
+    spike = ws.cut(signals.signal_churn_spike(ws.c360, recs, past, targets), "churn-spike")
     cycles = ws.cut(numbered(ws.raw("companies").select("company_id"), past, "cycle_id", ["company_id"]), "cycle-ids")
-    result = ws.cut(signal_jobs.check_signals(ws, spike, recs, snapshots, now), "cycle-signals")
+    result = ws.cut(signal_jobs.check_signals(ws, spike, recs, snapshots, now, targets), "cycle-signals")
 
-    outcomes = signals.observe_outcomes(recs, ws.c360, now).select("rec_id", F.col("outcome").alias("_new_outcome"))
+    outcomes = signals.observe_outcomes(recs, ws.c360, now, targets=targets).select("rec_id", F.col("outcome").alias("_new_outcome"))
     observed = recs.join(outcomes, "rec_id", "left").withColumn(
         "outcome_recorded_at", F.when(F.col("_new_outcome").isNotNull(), ts_literal(now))
         .otherwise(F.col("outcome_recorded_at"))).withColumn(
         "outcome", F.coalesce("_new_outcome", "outcome")).select(*recs.columns)
-    new_recs = numbered(spike.join(cycles, "company_id"), recs, "rec_id", ["company_id", "value_tier"]).select(
+    spike_recs = numbered(spike.join(cycles, "company_id"), recs, "rec_id", ["company_id", "value_tier"])
+    new_targets = signals.newly_at_risk(ws.c360, recs, past, targets).join(
+        spike_recs.select("rec_id", "company_id", "value_tier"), ["company_id", "value_tier"]).select("rec_id", "customer_key")
+    store.write_version(new_targets if targets is None else targets.unionByName(new_targets),
+                        fs.join(out_dir, "recommendation_targets"))
+    new_recs = spike_recs.select(
         "rec_id", "cycle_id", "company_id", F.lit("churn_spike").alias("signal_type"),
         F.concat(F.lit("Churn spike: "), F.col("value_tier"), F.lit(" customers")).alias("title"),
         F.format_string("%d customers newly at risk, value %.2f", F.col("customers"), F.col("tier_clv")).alias("body"),

@@ -83,7 +83,8 @@ def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.business_recommendations(ws.c360)
 
 
-def check_signals(ws: base.Workspace, spike: DataFrame, recs: DataFrame, snapshots: DataFrame, now: dt.datetime) -> DataFrame:
+def check_signals(ws: base.Workspace, spike: DataFrame, recs: DataFrame, snapshots: DataFrame, now: dt.datetime,
+                  targets: DataFrame | None = None) -> DataFrame:
     """Every signal of one review cycle, checked against the given logs."""
     trend, companies = _trend(ws), ws.raw("companies")
     return signals.signal_cycle(
@@ -93,7 +94,7 @@ def check_signals(ws: base.Workspace, spike: DataFrame, recs: DataFrame, snapsho
         signals.signal_revenue_dip(trend, series.month_over_month(series.monthly_sales(ws.clean))),
         signals.signal_seasonal_anomaly(trend),
         signals.signal_throttle(recs, signals.default_candidates(companies), now),
-        signals.observe_outcomes(recs, ws.c360, now),
+        signals.observe_outcomes(recs, ws.c360, now, targets=targets),
     )
 
 

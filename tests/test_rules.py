@@ -50,3 +50,20 @@ def test_observe_outcomes_counts_distinct_clean_targets(spark):
                                  "company_id bigint, customer_key string, churn_score double")
     got = {r.rec_id: (r.targets, r.still, r.outcome) for r in signals.observe_outcomes(recs, c360, now).collect()}
     assert got == {1: (2, 1, "partially_confirmed"), 2: (1, 1, "confirmed")}
+
+
+def test_targets_beyond_the_listed_ten_are_not_new_and_are_observed(spark):
+    now = logs.DEFAULT_NOW
+    old = now - dt.timedelta(days=2)
+    # Made-up customers, of whom the recommendation lists the first ten.
+    names = [f"c{i:02}" for i in range(14)]
+    c360 = spark.createDataFrame([(7, n, 0.9 if i < 13 else 0.1, 100.0 - i, "High") for i, n in enumerate(names)],
+                                 "company_id bigint, customer_key string, churn_score double, clv double, value_tier string")
+    recs = spark.createDataFrame([(1, 5, 7, "churn_spike", names[:10], "approved", None, old)],
+                                 "rec_id bigint, cycle_id bigint, company_id bigint, signal_type string, "
+                                 "target_customers array<string>, status string, outcome string, created_at timestamp_ntz")
+    cycles = spark.createDataFrame([(5, old)], "cycle_id bigint, started_at timestamp_ntz")
+    targets = spark.createDataFrame([(1, n) for n in names], "rec_id bigint, customer_key string")
+    assert signals.signal_churn_spike(c360, recs, cycles, targets).count() == 0
+    seen = signals.observe_outcomes(recs, c360, now, targets=targets).first()
+    assert (seen.targets, seen.still, seen.outcome) == (14, 13, "partially_confirmed")
