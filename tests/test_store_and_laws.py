@@ -75,3 +75,17 @@ def test_validate_flags_empty_uploads(spark, small):
     issues = profiling.validate_uploads(Workspace(spark, small).raw("uploads"), Workspace(spark, small).raw("order_lines"))
     assert issues.where("issue = 'empty_upload' AND severity <> 'critical'").count() == 0
     assert issues.where("issue = 'missing_required' AND column_name NOT IN ('customer_id', 'order_date', 'sales')").count() == 0
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("if(id % 10 = 0, id % 3, 7) AS company_id", "id", "uuid() AS note")
+        store.write_partitioned(rows, f"{scratch}/lines", ["company_id"])
+    finally:
+        spark.conf.set(size, before)
+    written = spark.read.parquet(f"{scratch}/lines")
+    assert written.count() == written.select("id").distinct().count() == 200_000
+    assert written.where("company_id = 7").select(F.input_file_name()).distinct().count() > 1
