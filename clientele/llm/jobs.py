@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clientele.llm import (
     epsilon_join,
+    exact_dedup,
     line_dedup,
     mixing,
     packing,
@@ -85,3 +86,8 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of every document, from one encoding of each document."""
     return token_counts.line_tokens(_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.tiktoken"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts differ in white space alone, and which one of each stays."""
+    return exact_dedup.duplicate_groups(_table(spark, data_dir, "documents"))
