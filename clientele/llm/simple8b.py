@@ -24,44 +24,56 @@ from clientele.session import scratch_path
 COUNTS = np.array([0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 WIDTHS = np.array([0, *(60 // COUNTS[1:])])
 #: Ids in a block.
-BLOCK = 1 << 15
+BLOCK = 1 << 16
 
 
 def _best_selectors(ids: np.ndarray) -> np.ndarray:
     """From each id on, the selector whose word takes the most ids; 0 where the id itself is too wide."""
-    room = np.zeros(len(ids), np.int64)  # the most ids that a word can hold when this one is among them
-    for count, width in zip(COUNTS[1:], WIDTHS[1:]):
-        room[ids < np.uint64(1) << np.uint64(width)] = count
-    best, held, most = np.zeros(len(ids), np.int64), room.copy(), room.max(initial=0)
-    for count in range(1, min(most, len(ids)) + 1):
-        if count > 1:  # held[i] is the least room of the ``count`` ids from i on
-            held = np.minimum(held[:-1], room[count - 1 :])
+    widest = np.zeros(len(ids), np.int8)  # the last selector whose width holds the id
+    for width in WIDTHS[1:]:
+        widest += ids < np.uint64(1) << np.uint64(width)
+    room = COUNTS.astype(np.int8)[widest]  # the most ids that a word can hold when this one is among them
+    best, held = np.minimum(widest, 1), room
+    for count in range(2, min(room.max(initial=0), len(ids)) + 1):
+        held = np.minimum(held[:-1], room[count - 1 :])  # held[i] is the least room of the ``count`` ids from i on
         fits = held >= count
         if not fits.any():
             break
         if count in COUNTS:
-            best[: len(held)][fits] = np.searchsorted(COUNTS, count)
+            best[: len(held)] = np.where(fits, np.int8(np.searchsorted(COUNTS, count)), best[: len(held)])
     return best
 
 
+def _word_starts(sizes: np.ndarray) -> np.ndarray:
+    """Where the words start when one that starts at ``i`` takes ``sizes[i]`` ids.
+
+    Each round doubles the known starts: what leads one word on, taken twice,
+    leads two words on.
+    """
+    n = len(sizes)
+    onward = np.append(np.arange(n) + sizes, n)
+    starts = np.zeros(1, np.int64)
+    while starts[-1] < n:
+        starts = np.append(starts, onward[starts])
+        onward = onward[onward]
+    return starts[starts < n]
+
+
 def pack_block(ids: np.ndarray) -> np.ndarray:
     """The Simple-8b words (uint64) of the ids; each word takes as many as fit."""
     ids = np.asarray(ids, np.uint64)
-    n, best = len(ids), _best_selectors(ids)
-    step = np.maximum(COUNTS[best], 1).tolist()
-    starts, at = [], 0
-    while at < n:
-        starts.append(at)
-        at += step[at]
-    starts = np.array(starts, np.int64)
+    best = _best_selectors(ids)
+    starts = _word_starts(np.maximum(COUNTS[best], 1))
     chosen = best[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for selector in np.unique(chosen[chosen > 0]):
         own = np.flatnonzero(chosen == selector)
+        held, first = words[own], starts[own]
         for k in range(COUNTS[selector]):
-            words[own] |= ids[starts[own] + k] << np.uint64(k * WIDTHS[selector])
+            held |= ids[first + k] << np.uint64(k * WIDTHS[selector])
+        words[own] = held
     escaped = np.flatnonzero(chosen == 0)
-    return np.insert(words, escaped + 1, ids[starts[escaped]])
+    return np.insert(words, escaped + 1, ids[starts[escaped]]) if len(escaped) else words
 
 
 def unpack_block(words: np.ndarray) -> np.ndarray:

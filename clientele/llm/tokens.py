@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words remembered by one worker before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 1_000_000
 #: Characters of text encoded at once; a longer text is a batch of its own.
 BATCH_CHARS = 2_000_000
 
@@ -53,33 +53,36 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._model = self._tokenizer.model
         self._letters = _byte_letters()
-        self._pieces: dict[str, list[int]] = {"": []}
+        self._pieces: dict[str, bytes] = {"": b""}
         self._reset()
 
     def _reset(self) -> None:
         self._codes = _Codes(self._learn)
         if len(self._pieces) > REMEMBERED_WORDS:
-            self._pieces = {"": []}
+            self._pieces = {"": b""}
         self._flat = array("I")
         self._ends = array("q", [0])
 
-    def _piece(self, piece: str) -> list[int]:
+    def _piece(self, piece: str) -> bytes:
+        """The piece's ids as they lie in memory, which takes a quarter of a list's room."""
         ids = self._pieces.get(piece)
         if ids is None:
-            stand_in = piece if piece.isascii() else "".join(self._letters[b] for b in piece.encode())
-            ids = self._pieces[piece] = [token.id for token in self._model.tokenize(stand_in)]
+            stand_in = piece if piece.isascii() else "".join([self._letters[b] for b in piece.encode()])
+            ids = self._pieces[piece] = array("I", [token.id for token in self._model.tokenize(stand_in)]).tobytes()
         return ids
 
     def _learn(self, word: str) -> int:
         """Keeps the word's ids under a new number."""
-        plain = _PLAIN_WORD.fullmatch(word)
-        if plain:
-            self._flat.extend(self._piece(plain[1].lower()))
-            self._flat.extend(self._piece(plain[2]))
+        if word.isascii() and word.isalpha():  # most words; the pattern says the same of them
+            self._flat.frombytes(self._piece(word.lower()))
+        elif plain := _PLAIN_WORD.fullmatch(word):
+            letters, symbols = plain.groups()
+            self._flat.frombytes(self._piece(letters.lower()) + self._piece(symbols))
         else:
             self._flat.extend(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        code = self._codes[word] = len(self._ends) - 1
-        self._ends.append(len(self._flat))
+        ends = self._ends
+        code = self._codes[word] = len(ends) - 1
+        ends.append(len(self._flat))
         return code
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
