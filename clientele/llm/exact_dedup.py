@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.llm.hot_keys import join_groups
 from clientele.llm.written import written
 
 #: Cells in one block of the filter, which is one row: 512 words of 64 bits.  A text's cells lie in one block.
@@ -24,8 +25,6 @@ BLOCK_CELLS = 1 << 15
 CELLS_PER_TEXT = 16
 #: Blocks at most: 2^30 cells, 128 MB.
 MAX_BLOCKS = 1 << 15
-#: Groups that hold more than this share of all rows are fewer than its inverse, so they can be sent to all tasks.
-HOT_SHARE = 1e-3
 #: Rows made at once where one id has many equal texts.
 _RUN = 1 << 16
 
@@ -85,9 +84,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
     rows = written(marked.where("repeats").groupBy("text_sha256", "doc_id").agg(F.count("*").alias("n")), "possible-copies")
     groups = rows.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.sum("n").alias("group_size"))
-    hot = F.broadcast(groups.where(F.col("group_size") > n_rows * HOT_SHARE))
-    others = rows.join(hot, "text_sha256", "left_anti").join(groups, "text_sha256")
-    named = rows.join(hot, "text_sha256").unionByName(others)
+    named = join_groups(rows, groups, ["text_sha256"], "group_size", n_rows)
     # Rows that repeat id and text were counted; here they are rows again.
     runs = named.withColumn("run", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {_RUN}"))))
     first = F.col("run") * _RUN

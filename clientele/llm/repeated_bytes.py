@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clientele.llm.hot_keys import join_groups
 from clientele.llm.written import written
 
 SPAN = 400
@@ -249,7 +250,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         "anchor-surroundings",
     )
     # Surroundings found twice are covered as a whole, wherever they are.
-    whole = repeated.join(around.where("n > 1").select("piece", "around"), ["piece", "around"]).select(
+    twice = around.where("n > 1").select("piece", "around", "n")
+    whole = join_groups(repeated, twice, ["piece", "around"], "n", repeated.count()).select(
         "id", "hash", F.greatest(F.col("place") - (_STARTS - 1), F.lit(0)).alias("start"), (F.col("place") + SPAN).alias("end")
     )
     shards = written(
@@ -263,7 +265,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 
 def removal_report(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` of every document without its repeated bytes.
+    """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, n_kept`` of every document without its repeated bytes.
 
     A null or empty text has no bytes.  Rows that repeat an id and its text
     repeat each other's strings.
@@ -277,12 +279,13 @@ def removal_report(docs: DataFrame) -> DataFrame:
                 raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
                 gone = covered_bytes(len(raw), starts, ends)
                 spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-                out.append((doc_id, len(raw), int(gone.sum()), spans, sha256(raw[~gone]).hexdigest()))
-            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                left = raw[~gone]
+                out.append((doc_id, len(raw), int(gone.sum()), spans, sha256(left).hexdigest(), len(left)))
+            yield pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_kept"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return repeated_runs(docs).select("id", "text", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends")).mapInPandas(
-        report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+        report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, n_kept long"
     )
 
 
