@@ -9,6 +9,7 @@ the section that holds most of its characters, the earlier one of equals.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 #: How the byte-level vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space, as the pattern has it, in runs too long for the pattern's look-ahead.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 
 @lru_cache(maxsize=2)
 def _encoding(rank_file: str):
@@ -34,10 +38,20 @@ def _encoding(rank_file: str):
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), widths
 
 
+def encode(text: str, encoding) -> list[int]:
+    """The text's ids.  The pattern makes one piece of a blank run but for its last character, so that can be done apart."""
+    ids, at = [], 0
+    for run in _LONG_BLANK.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 def token_spans(text: str, rank_file: str) -> tuple[np.ndarray, np.ndarray]:
     """First character and end of every token; a character cut by tokens belongs to the one with its first byte."""
     encoding, widths = _encoding(rank_file)
-    ends = np.cumsum(widths[np.asarray(encoding.encode_ordinary(text), np.int64)])
+    ends = np.cumsum(widths[np.asarray(encode(text, encoding), np.int64)])
     if not text.isascii():
         raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
         ends = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])[ends]
