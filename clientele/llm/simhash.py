@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.components import connected_components
+from clientele.llm.written import written
 from clientele.session import shared_dir
 
 SEED = 42
@@ -184,8 +185,17 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that are near-duplicates of one with a smaller id.
 
-    Rows that repeat an id stay or go together; rows without an id stay.
+    One row of each group stays, whatever ids its rows have or repeat; a row
+    without an id stays only where no other has one.  Null and empty texts are
+    copies of each other.
     """
-    groups = simhash_components(docs, shingle_words, max_bits, id_col, text_col)
-    later = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    return docs.join(later, id_col, "left_anti").select(docs.columns)
+    keyed = written(docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")), "keyed-documents")
+    own = keyed.select("key", F.col("row").getField(id_col).alias("id"), F.col("row").getField(text_col).alias("text"))
+    shared_dir(docs.sparkSession)
+    prints = with_fingerprints(own, shingle_words, "key", "text").withColumnRenamed("doc_id", "key").checkpoint()
+    groups = connected_components(fingerprint_links(prints.select("fingerprint").distinct().checkpoint(), max_bits))
+    root = F.coalesce("component", "fingerprint").alias("root")
+    rooted = prints.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("key", root)
+    order = F.struct(F.col("id").isNull(), "id", "key")
+    first = rooted.join(own.select("key", "id"), "key").groupBy("root").agg(F.min(order).alias("first"))
+    return keyed.join(first.select("first.key"), "key", "left_semi").select("row.*")
