@@ -24,6 +24,8 @@ from clientele.llm.written import written
 
 #: Anchors in a block, about, and rows in a block at most.
 ANCHORS, ROWS = 1024, 4096
+#: Blocks of rows that one copy of a block of anchors meets, about.
+STRIP = 32
 #: Squared length of a scaled vector up to which scores and their order are exact whole numbers.
 MAX_SQUARE = float(1 << 48)
 _NONE = np.iinfo(np.int64).min
@@ -95,10 +97,12 @@ def _best(rows: DataFrame, anchors: DataFrame, n_anchors: int, keep: int, n_slot
                     row = top[anchor, column]
                     yield pd.DataFrame({"anchor": own[anchor], "slot": s, "id": ids[row], "score": scores[anchor, row]})
 
-    gathered = _anchor_blocks(anchors, n_anchors)
-    # Each block of rows goes to each block of anchors of its length.
+    # Each block of rows goes to each block of anchors of its length; strips of rows keep these meetings apart.
+    strips = rows.count() // STRIP + 1
+    gathered = _anchor_blocks(anchors, n_anchors).withColumn("strip", F.explode(F.sequence(F.lit(0), F.lit(strips - 1))))
     numbers = F.explode(F.sequence(F.lit(0), F.lit(n_anchors // ANCHORS))).alias("block")
-    met = rows.select("*", numbers).join(gathered, ["dims", "block"])
+    strip = F.pmod(F.xxhash64("ids"), F.lit(strips)).cast("int").alias("strip")
+    met = rows.select("*", strip, numbers).join(gathered, ["dims", "block", "strip"])
     found = met.select("dims", "ids", "labels", "vectors", "anchors").mapInPandas(search, "anchor long, slot int, id long, score long")
     rank = F.row_number().over(Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= keep)

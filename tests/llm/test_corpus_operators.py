@@ -126,6 +126,18 @@ def test_simhash_matches_brute_force(docs, rows, nothing):
     assert simhash.simhash_components(nothing).count() == 0
 
 
+def test_near_duplicates_go_by_row_and_not_by_id(spark):
+    rng = random.Random(19)
+    first, second, third = (_text(rng, 60) for _ in range(3))
+    rows = [(1, first, 0), (2, first, 1), (2, second, 2), (None, third, 3), (None, third, 4), (5, None, 5), (4, "", 6), (7, second, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, key int").repartition(3)
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    left = sorted(r.key for r in kept.collect())
+    assert left in ([0, 2, 3, 6], [0, 2, 4, 6])
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_bucket_links_connect_all_close_fingerprints(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD", 4)  # many shards in each bucket
     rng = random.Random(5)
@@ -184,7 +196,9 @@ def test_mix_meets_its_targets(spark, docs, rows, nothing):
     assert mixing.mix_report(nothing).count() == 0
 
 
-def test_repeated_bytes_match_brute_force(docs, rows, nothing, monkeypatch):
+@pytest.mark.parametrize("shard", [2048, 3])
+def test_repeated_bytes_match_brute_force(docs, rows, nothing, monkeypatch, shard):
+    monkeypatch.setattr(repeated_bytes, "SHARD", shard)
     raws = [(r[1] or "").encode() for r in rows]
     seen: dict[bytes, int] = {}
     for raw in raws:
@@ -197,15 +211,35 @@ def test_repeated_bytes_match_brute_force(docs, rows, nothing, monkeypatch):
             if seen[raw[i : i + 400]] > 1:
                 gone[i : i + 400] = True
         kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
-        assert (r.n_bytes, r.n_removed, r.kept_sha256) == (len(raw), gone.sum(), hashlib.sha256(kept).hexdigest())
+        spans = int(np.diff(gone.astype(int), prepend=0).clip(0).sum())
+        assert (r.n_bytes, r.n_removed, r.n_spans, r.n_kept) == (len(raw), gone.sum(), spans, len(kept))
+        assert r.kept_sha256 == hashlib.sha256(kept).hexdigest()
     assert sum(r.n_removed for r in got) > 0 and repeated_bytes.removal_report(nothing).count() == 0
 
 
+def test_planted_passages_go_from_400_bytes_on(spark):
+    rng = random.Random(23)
+    letters = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))  # bytes and characters are the same here
+    planted = {size: letters(size) for size in (398, 399, 400, 401, 900)}
+    rows = [(2 * size + i, f"{letters(700)}{'XY'[i]}{text}{'YX'[i]}{letters(500)}") for size, text in planted.items() for i in (0, 1)]
+    removed = {r.doc_id: r.n_removed for r in repeated_bytes.removal_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert removed == {2 * size + i: size if size >= 400 else 0 for size in planted for i in (0, 1)}
+
+
 def test_tokens_across_a_boundary_go_where_most_of_them_lies():
     starts, ends = np.array([0, 4, 6, 9]), np.array([4, 6, 9, 12])
     assert token_counts.attribute(starts, ends, np.array([5, 7, 12])).tolist() == [0, 0, 2, 2]
 
 
+def test_long_blank_runs_give_the_same_tokens():
+    rank_file = _tokenizer("byte_bpe_50k.tiktoken")
+    encoding, _ = token_counts._encoding(rank_file)
+    for text in ("a" + " " * 30_000 + "b  c", "x" + "\n \t" * 5000, " " * 12_000 + "\x1c" + "\n" * 12_000 + "é"):
+        assert token_counts.encode(text, encoding) == encoding.encode_ordinary(text)
+    starts, ends = token_counts.token_spans("a" + " " * 1_500_000 + "b", rank_file)
+    assert ends[-1] == 1_500_002 and (starts[1:] == ends[:-1]).all()
+
+
 def test_line_tokens_add_up(docs, rows, nothing):
     rank_file = _tokenizer("byte_bpe_50k.tiktoken")
     got = token_counts.line_tokens(docs, rank_file).groupBy("doc_id").agg(F.sum("n_tokens"), F.count("*")).collect()

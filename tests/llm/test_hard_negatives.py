@@ -29,6 +29,7 @@ def _expected(rows, is_anchor):
 def test_negatives_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(hard_negatives, "ANCHORS", 8)
     monkeypatch.setattr(hard_negatives, "ROWS", 50)
+    monkeypatch.setattr(hard_negatives, "STRIP", 3)
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(6, 12))
     vectors = [(centres[i % 6] * 0.2 + rng.normal(size=12) * 0.1).round(2).tolist() for i in range(400)]
