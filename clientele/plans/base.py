@@ -13,6 +13,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clientele.operators import churn, cleaning, customers, value, views
 from clientele.session import scratch_path
@@ -51,9 +52,10 @@ class Workspace:
     @cached_property
     def metrics(self) -> DataFrame:
         """Roll-up plus behaviour metrics, one row per customer."""
-        lines = self.clean
-        m = customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
-        return self.cut(m, "customers")
+        # Written before the companies' last days are taken from it, as those would read the lines again.
+        rollup = self.cut(customers.customer_rollup(self.clean), "customer-rollup")
+        last_days = rollup.select("company_id", F.col("last_order_day").alias("order_day"))
+        return self.cut(customers.customer_metrics(rollup, customers.company_as_of(last_days)), "customers")
 
     @property
     def rollup(self) -> DataFrame:
@@ -81,5 +83,6 @@ class Workspace:
     @cached_property
     def c360(self) -> DataFrame:
         """The customer-360 table."""
+        self.clv = self.cut(self.clv, "clv")  # the scores and this table read it several times
         c = views.customer_360(self.metrics, self.bootstrap, self.clv, self.scores)
         return self.cut(c, "customer_360") if self.shared_customers else c

@@ -17,7 +17,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer with order, sales, product and service totals."""
     ws = base.Workspace(spark, data_dir)
-    return ws.rollup
+    return customers.customer_rollup(ws.clean)
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def purchase_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_activity_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent lines against the expected 30 % share, for every customer."""
     ws = base.Workspace(spark, data_dir)
-    return customers.recent_activity_change(ws.clean, ws.metrics)
+    return customers.recent_activity_change(ws.clean)
 
 
 def region_relative_spend(spark: SparkSession, data_dir: str) -> DataFrame:

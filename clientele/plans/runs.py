@@ -9,7 +9,8 @@ Layout below ``out_dir``:
   recommendation targets) (versioned: readers see one complete version),
 - ``analyses/`` (the analysis store), ``alert_log/``, ``metric_snapshots/``, ``agent_cycles/`` and
   ``cycle_signals/`` (what each review cycle checked and found) (appended),
-- ``models/churn`` with ``churn_metrics/`` and ``churn_importance/``,
+- ``models/churn`` (one version per training run) with ``churn_metrics/`` and ``churn_importance/``,
+- ``imported_lines/company_id=..`` and ``rejected_files/`` (CSV files that lack required columns),
 - ``exports/customers/company_id=..`` (CSV with header, replaced as a whole).
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from clientele.operators import cleaning, customers, logs, ml, profiling, series, signals, views
 from clientele.operators.logs import ts_literal
 from clientele.plans import base, model_jobs, signal_jobs
-from clientele.sources import fs, store
+from clientele.sources import csv_uploads, fs, store
 from clientele.sources.schemas import SCHEMAS
 
 
@@ -53,6 +54,15 @@ def run_clean_order_lines(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return spark.read.parquet(fs.join(out_dir, "clean_lines"))
 
 
+def run_import_csv_uploads(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Import uploaded CSV files; importing an upload again replaces its lines.  Returns the files that were rejected."""
+    lines = csv_uploads.read_csv_uploads(spark, csv_dir)
+    store.write_partitioned(lines, fs.join(out_dir, "imported_lines"), ["company_id", "upload_id"])
+    path = fs.join(out_dir, "rejected_files")
+    store.write_version(csv_uploads.rejected_csv_uploads(spark, csv_dir), path)
+    return store.read_version(spark, path)
+
+
 def run_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the wide customer table partitioned by company."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
@@ -110,10 +120,7 @@ def run_sales_forecast(spark: SparkSession, data_dir: str, out_dir: str) -> Data
 def run_churn_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Train and save the churn model, write its metrics and importances, append the scores as type churn."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    feats = model_jobs._features(ws)
-    model = ml.fit_churn_model(feats)
-    model.write().overwrite().save(fs.join(out_dir, "models", "churn"))
-    scored = ml.score_churn(model, feats)
+    model, scored = model_jobs.train_churn_model(ws, model_jobs._features(ws), fs.join(out_dir, "models", "churn"))
     ml.classification_metrics(scored).write.mode("overwrite").parquet(fs.join(out_dir, "churn_metrics"))
     spark.createDataFrame(ml.feature_importance(model), "position int, feature string, importance double") \
         .write.mode("overwrite").parquet(fs.join(out_dir, "churn_importance"))

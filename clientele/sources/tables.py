@@ -1,4 +1,4 @@
-"""Batch readers for the service's tables (Parquet by default, CSV for uploads)."""
+"""Batch readers for the service's tables."""
 
 from __future__ import annotations
 
@@ -33,8 +33,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema; filters and projections push into the scan."""
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
     return spread(df) if name in HEAVY_TABLES else df
-
-
-def read_order_lines_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded order-line CSV files with a header and the declared schema (no inference)."""
-    return spark.read.option("header", True).schema(SCHEMAS["order_lines"]).csv(path)
