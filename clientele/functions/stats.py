@@ -60,6 +60,7 @@ def exact_quantiles(
     measures: Mapping[str, Column | str],
     probs: Sequence[float],
     accuracy: int = SKETCH_ACCURACY,
+    stored: bool = False,
 ) -> DataFrame:
     """Exact linear-interpolated quantiles of several measures per group.
 
@@ -68,17 +69,19 @@ def exact_quantiles(
     Null and NaN values are ignored; a group whose measure has no value gets
     null for that measure.
 
-    The measured columns are written once.  In groups of more than ``accuracy``
+    The measured columns are read twice, so they are written first, unless ``df`` is
+    ``stored``: read from a written table with little work on top.  In groups of more than ``accuracy``
     values, ``percentile_approx`` gives two values around every wanted rank,
     twice its error apart from it; values outside these brackets are moved to the
     nearest bracket end below them, which keeps the order and every wanted rank,
     so that ``percentile`` stays exact and counts few distinct values per group.
     """
     keys, names = list(keys), list(measures)
-    path = scratch_path(df.sparkSession, "quantile-input")
-    measured = df.select(*keys, *[not_nan(_c(c).cast("double")).alias(n) for n, c in measures.items()])
-    measured.write.parquet(path)
-    values = df.sparkSession.read.schema(measured.schema).parquet(path)
+    values = df.select(*keys, *[not_nan(_c(c).cast("double")).alias(n) for n, c in measures.items()])
+    if not stored:
+        path = scratch_path(df.sparkSession, "quantile-input")
+        values.write.parquet(path)
+        values = df.sparkSession.read.schema(values.schema).parquet(path)
 
     margin = 2.0 / accuracy
     ends = [end for p in probs for end in (max(p - margin, 0.0), min(p + margin, 1.0))]

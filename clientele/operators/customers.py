@@ -9,7 +9,7 @@ tables joined back by ``company_id``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clientele.functions.stats import bin_by_edges, exact_quantiles, most_frequent, not_nan, per_company, safe_div
@@ -92,7 +92,7 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
         "_f": F.greatest("frequency", F.lit(1)),
         "_mv": F.greatest("total_sales", F.lit(0.0)),
     }
-    edges = exact_quantiles(metrics, ["company_id"], measures, QUINTILES)
+    edges = exact_quantiles(metrics, ["company_id"], measures, QUINTILES, stored=True)
     scored = metrics.join(per_company(edges.select("company_id", "_r", "_f", "_mv")), "company_id").select(
         *CUSTOMER,
         (6 - bin_by_edges(F.col("recency"), "_r")).alias("r_score"),
@@ -150,19 +150,20 @@ def purchase_seasonality(clean: DataFrame) -> DataFrame:
     )
 
 
-def recent_activity_change(clean: DataFrame, metrics: DataFrame) -> DataFrame:
+def recent_activity_change(clean: DataFrame) -> DataFrame:
     """Lines in the last 30 % of each customer's tenure against 30 % of all their lines.
 
-    Lines are first counted per (customer, day), so the join with the customer
-    metrics carries at most one row per active day.
+    Lines are first counted per (customer, day); a customer's first and last day
+    are then found among at most one row per active day.
     """
     per_day = clean.groupBy(*CUSTOMER, "order_day").agg(F.count(F.lit(1)).alias("_c"))
-    m = metrics.select(*CUSTOMER, "last_order_day", "tenure_days")
+    own = Window.partitionBy(*CUSTOMER)
+    dated = per_day.select("*", F.min("order_day").over(own).alias("_first"), F.max("order_day").over(own).alias("_last"))
     # Fractional cutoff compared on day numbers: order_day > last - 0.3 * tenure.
-    day_gap = F.datediff("last_order_day", "order_day")
-    joined = per_day.join(m, CUSTOMER)
-    counts = joined.groupBy(*CUSTOMER).agg(
-        F.sum(F.when(day_gap < 0.3 * F.col("tenure_days"), F.col("_c")).otherwise(0)).alias("recent_lines"),
+    tenure = F.greatest(F.datediff("_last", "_first"), F.lit(1))
+    recent = F.datediff("_last", "order_day") < 0.3 * tenure
+    counts = dated.groupBy(*CUSTOMER).agg(
+        F.sum(F.when(recent, F.col("_c")).otherwise(0)).alias("recent_lines"),
         F.sum("_c").alias("total_lines"),
     )
     expected = 0.3 * F.col("total_lines")
@@ -230,7 +231,8 @@ def bootstrap_clv(metrics: DataFrame) -> DataFrame:
     """Upload-time CLV, its discounted value, value tier by quartile and the high-spender flag."""
     clv = F.greatest(F.col("annualized_spend"), F.lit(0.0))
     base = metrics.select(*CUSTOMER, "total_sales", clv.alias("clv"))
-    edges = exact_quantiles(base, ["company_id"], {"_clv_edges": "clv", "_sales_q": "total_sales"}, QUARTILES + [0.8])
+    edges = exact_quantiles(base, ["company_id"], {"_clv_edges": "clv", "_sales_q": "total_sales"}, QUARTILES + [0.8],
+                            stored=True)
     factor = monthly_discount_factor(0.1, 12)
     return base.join(per_company(edges.select("company_id", "_clv_edges", "_sales_q")), "company_id").select(
         *CUSTOMER, "clv",
@@ -267,7 +269,7 @@ def customer_features(clean: DataFrame, metrics: DataFrame) -> DataFrame:
     parts = [
         rfm,
         purchase_seasonality(clean).select(*CUSTOMER, "seasonality"),
-        recent_activity_change(clean, metrics).select(*CUSTOMER, "activity_change", "reduced_activity"),
+        recent_activity_change(clean).select(*CUSTOMER, "activity_change", "reduced_activity"),
         region_relative_spend(clean, metrics).select(*CUSTOMER, "primary_region", "relative_spend"),
         churn_labels(metrics),
         bootstrap_clv(metrics),

@@ -33,8 +33,10 @@ def predicted_clv(metrics: DataFrame, horizon_months: int = 12, annual_rate: flo
     30 days of tenure, discounted monthly at ``annual_rate`` and, with
     ``outlier_handling='cap'``, limited to the company's 99th percentile of
     the discounted value ('remove' drops customers above it, 'none' keeps all).
+    ``metrics`` is best a written table, as it is read several times.
     """
-    q = exact_quantiles(metrics, ["company_id"], {"_fq": "frequency", "_aq": "avg_order_value"}, [0.25, 0.75])
+    q = exact_quantiles(metrics, ["company_id"], {"_fq": "frequency", "_aq": "avg_order_value"}, [0.25, 0.75],
+                        stored=True)
     f_lo, f_hi = _fence(F.col("_fq"))
     a_lo, a_hi = _fence(F.col("_aq"))
     f = F.greatest(F.least(F.greatest(F.col("frequency").cast("double"), f_lo), f_hi), F.lit(1.0))

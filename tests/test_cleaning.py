@@ -74,3 +74,20 @@ def test_numeric_and_mode_fills_per_upload(spark):
     assert nums[1].num_of_returns is None
     text = {r.file_row: r for r in cleaning.fill_category_mode(_lines(spark, rows)).collect()}
     assert text[3].category == "A" and text[1].region == "east" and text[1].segment == "Unknown"
+
+
+def test_recent_activity_matches_brute_force(spark, small):
+    from clientele.operators import customers
+    from clientele.plans.base import Workspace
+
+    clean = Workspace(spark, small).clean
+    lines = clean.select("company_id", "customer_key", "order_day").toPandas()
+    got = {(r.company_id, r.customer_key): r for r in customers.recent_activity_change(clean).collect()}
+    groups = lines.groupby(["company_id", "customer_key"])["order_day"]
+    assert len(got) == groups.ngroups
+    for key, days in groups:
+        last, first = max(days), min(days)
+        recent = sum((last - d).days < 0.3 * max((last - first).days, 1) for d in days)
+        r = got[key]
+        assert (r.recent_lines, r.total_lines) == (recent, len(days))
+        assert r.reduced_activity == int((recent - 0.3 * len(days)) / (0.3 * len(days)) < -0.1)
