@@ -19,32 +19,34 @@ def risk_category(p: F.Column) -> F.Column:
     return F.when(p >= 0.7, "Extremely High").when(p >= 0.5, "High").when(p >= 0.3, "Medium").otherwise("Low")
 
 
-def churn_score(metrics: DataFrame, clv: DataFrame) -> DataFrame:
-    """Churn score from company-scaled recency and frequency, risk category and CLV value segment.
-
-    ``score = clip(0.3 + 0.5 * scaled(recency) - 0.3 * scaled(frequency), 0.01, 0.99)``
-    with min-max scaling per company (0 when the range is empty).
-    """
+def scaled_churn_score(metrics: DataFrame) -> DataFrame:
+    """``score = clip(0.3 + 0.5 * scaled(recency) - 0.3 * scaled(frequency), 0.01, 0.99)`` per customer,
+    with min-max scaling per company (0 when the range is empty)."""
     rng = metrics.groupBy("company_id").agg(
         F.min("recency").alias("_rmin"), F.max("recency").alias("_rmax"),
         F.min("frequency").alias("_fmin"), F.max("frequency").alias("_fmax"))
-    q = exact_quantiles(clv, ["company_id"], {"_q": "clv_adjusted"}, [0.25, 0.5, 0.75])
 
     def scaled(c: str, lo: str, hi: str) -> F.Column:
         return F.when(F.col(hi) > F.col(lo), (F.col(c) - F.col(lo)) / (F.col(hi) - F.col(lo))).otherwise(0.0)
 
     raw = 0.3 + 0.5 * scaled("recency", "_rmin", "_rmax") - 0.3 * scaled("frequency", "_fmin", "_fmax")
-    score = F.least(F.greatest(raw, F.lit(0.01)), F.lit(0.99))
+    return metrics.select(*CUSTOMER, "recency", "frequency").join(per_company(rng), "company_id").select(
+        *CUSTOMER, F.least(F.greatest(raw, F.lit(0.01)), F.lit(0.99)).alias("churn_score"))
+
+
+def churn_score(metrics: DataFrame, clv: DataFrame) -> DataFrame:
+    """Churn score from company-scaled recency and frequency, risk category and CLV value segment."""
+    q = exact_quantiles(clv, ["company_id"], {"_q": "clv_adjusted"}, [0.25, 0.5, 0.75])
     v = F.col("clv_adjusted")
     segment = (
         F.when(v.isNull() | F.col("_q").isNull(), "Medium Value").when(v <= F.col("_q")[0], "Low Value")
         .when(v <= F.col("_q")[1], "Medium Value").when(v <= F.col("_q")[2], "High Value").otherwise("Premium Value")
     )
     return (
-        metrics.select(*CUSTOMER, "recency", "frequency").join(per_company(rng), "company_id")
+        scaled_churn_score(metrics)
         .join(clv.select(*CUSTOMER, "clv_adjusted"), CUSTOMER, "left")
         .join(per_company(q.select("company_id", "_q")), "company_id", "left")
-        .select(*CUSTOMER, score.alias("churn_score"), segment.alias("clv_segment"))
+        .select(*CUSTOMER, "churn_score", segment.alias("clv_segment"))
         .select(
             *CUSTOMER, "churn_score", risk_category(F.col("churn_score")).alias("risk_category"),
             (F.col("churn_score") > 0.5).cast("int").alias("predicted_churn"), "clv_segment",

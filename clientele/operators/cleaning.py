@@ -65,6 +65,11 @@ def _reject_reason() -> F.Column:
     )
 
 
+def usable_lines(raw: DataFrame) -> DataFrame:
+    """Typed lines that have a customer and an order day, repeated ones included."""
+    return typed_lines(raw).where(_reject_reason().isNull())
+
+
 def clean_order_lines(raw: DataFrame) -> DataFrame:
     """One clean row per (company_id, order_id, product_key).
 
@@ -74,7 +79,7 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     exact repeated rows collapse.  The key is one order line, so each window
     partition holds only that line's few copies (no hot group is possible).
     """
-    typed = typed_lines(raw).where(_reject_reason().isNull())
+    typed = usable_lines(raw)
     first = Window.partitionBy("company_id", "order_id", "product_key").orderBy("loaded_at", "upload_id", "file_row")
     return typed.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).select(*CLEAN_COLUMNS)
 

@@ -55,5 +55,11 @@ def replace_text(spark: SparkSession, path: str, text: str) -> None:
     files.rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Deletes a file or folder; callers pass only what they wrote themselves in the same run."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])

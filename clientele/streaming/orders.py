@@ -1,5 +1,4 @@
-"""Streams over arriving order-line files: ingest into the clean table, running daily
-sales, customers newly at churn risk and the review cycle per micro-batch."""
+"""Ingest of arriving order-line files into the clean table, with running daily sales."""
 
 from __future__ import annotations
 
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clientele.operators import cleaning
 from clientele.sources import fs
-from clientele.streaming.common import epoch_path, latest_epoch, run_available
+from clientele.streaming.common import current_rows, run_available, write_changes
 
 KEY = ["company_id", "order_id", "product_key"]
 
@@ -49,19 +48,17 @@ def ingest_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> DataFrame:
     return fresh
 
 
+DAY = ["company_id", "order_day"]
+DAILY_SALES = "company_id bigint, order_day date, sales double, lines bigint"
+
+
 def add_daily_sales(new_rows: DataFrame, epoch_id: int, daily_dir: str) -> None:
-    """Add the batch's new clean rows to the per (company, day) totals, as the epoch's new version."""
-    spark = new_rows.sparkSession
-    delta = new_rows.groupBy("company_id", "order_day").agg(F.sum("sales").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    prev = latest_epoch(spark, daily_dir, epoch_id)
-    if prev:
-        base = spark.read.parquet(prev)
-        merged = base.join(delta, ["company_id", "order_day"], "full").select(
-            "company_id", "order_day", (F.coalesce("sales", F.lit(0.0)) + F.coalesce("_s", F.lit(0.0))).alias("sales"),
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("_n", F.lit(0))).cast("bigint").alias("lines"))
-    else:
-        merged = delta.select("company_id", "order_day", F.col("_s").alias("sales"), F.col("_n").cast("bigint").alias("lines"))
-    merged.write.mode("overwrite").parquet(epoch_path(daily_dir, epoch_id))
+    """Add the batch's new clean rows to the totals of their companies and days; other days are not written again."""
+    added = new_rows.groupBy(*DAY).agg(F.sum("sales").alias("new_sales"), F.count(F.lit(1)).alias("new_lines"))
+    before = current_rows(new_rows.sparkSession, daily_dir, DAY, DAILY_SALES, epoch_id)
+    write_changes(added.join(before, DAY, "left").select(
+        *DAY, (F.coalesce("sales", F.lit(0.0)) + F.col("new_sales")).alias("sales"),
+        (F.coalesce("lines", F.lit(0)) + F.col("new_lines")).alias("lines")), daily_dir, DAY, epoch_id)
 
 
 def ingest_order_lines(stream: DataFrame, out_dir: str, checkpoint: str, daily: bool = False) -> None:
@@ -78,66 +75,3 @@ def ingest_order_lines(stream: DataFrame, out_dir: str, checkpoint: str, daily:
 
 def clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(fs.join(out_dir, "clean_lines")).drop("epoch")
-
-
-def watch_churn(stream: DataFrame, data_dir: str, out_dir: str, checkpoint: str, threshold: float = 0.6) -> None:
-    """After each ingested batch, emit customers of the touched companies now above ``threshold``
-    churn score who are not flagged yet; the flagged set starts from earlier churn-spike targets."""
-    from clientele.operators import churn, customers, signals, value
-    from clientele.sources.tables import read_table
-
-    flagged_dir, emit_dir = fs.join(out_dir, "_flagged"), fs.join(out_dir, "newly_at_risk")
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        new_rows = ingest_batch(batch, epoch_id, out_dir)
-        companies = [r.company_id for r in new_rows.select("company_id").distinct().collect()]
-        prev = latest_epoch(spark, flagged_dir, epoch_id)
-        if prev:
-            flagged = spark.read.parquet(prev)
-        else:
-            flagged = signals.previous_churn_targets(read_table(spark, data_dir, "recommendations"),
-                                                     read_table(spark, data_dir, "agent_cycles"))
-        lines = spark.read.parquet(fs.join(out_dir, "clean_lines")).where(
-            F.col("company_id").isin(companies) & (F.col("epoch") <= epoch_id)).drop("epoch")
-        m = customers.customer_metrics(customers.customer_rollup(lines), customers.company_as_of(lines))
-        scores = churn.churn_score(m, value.predicted_clv(m))
-        newly = scores.where(F.col("churn_score") > threshold).join(flagged, ["company_id", "customer_key"], "left_anti") \
-            .select("company_id", "customer_key", "churn_score", F.lit(epoch_id).alias("epoch"))
-        newly = newly.cache()
-        newly.write.mode("overwrite").parquet(epoch_path(emit_dir, epoch_id))
-        flagged.select("company_id", "customer_key").unionByName(newly.select("company_id", "customer_key")).distinct() \
-            .write.mode("overwrite").parquet(epoch_path(flagged_dir, epoch_id))
-        newly.unpersist()
-        new_rows.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
-
-
-def cycle_per_batch(stream: DataFrame, data_dir: str, out_dir: str, checkpoint: str) -> None:
-    """Run the review cycle for every company after each ingested micro-batch, over the clean table so far."""
-    from clientele.operators import logs, series, signals
-    from clientele.plans.base import Workspace
-
-    cycles_dir = fs.join(out_dir, "cycles")
-
-    def process(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        new_rows = ingest_batch(batch, epoch_id, out_dir)
-        lines = spark.read.parquet(fs.join(out_dir, "clean_lines")).where(F.col("epoch") <= epoch_id).drop("epoch")
-        ws = Workspace(spark, data_dir, clean=lines)
-        trend = series.forecast_trend(series.sales_forecast(series.series_input(ws.clean)))
-        recs, companies = ws.raw("recommendations"), ws.raw("companies")
-        cycle = signals.signal_cycle(
-            companies,
-            signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles")),
-            signals.signal_clv_drop(logs.snapshot_change(ws.clv, ws.raw("metric_snapshots"))),
-            signals.signal_revenue_dip(trend, series.month_over_month(series.monthly_sales(ws.clean))),
-            signals.signal_seasonal_anomaly(trend),
-            signals.signal_throttle(recs, signals.default_candidates(companies)),
-            signals.observe_outcomes(recs, ws.c360),
-        )
-        cycle.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(epoch_path(cycles_dir, epoch_id))
-        new_rows.unpersist()
-
-    run_available(stream.writeStream.foreachBatch(process), checkpoint)
