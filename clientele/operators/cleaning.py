@@ -94,6 +94,31 @@ def rejected_order_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reason", reason).where(F.col("reason").isNotNull()).dropDuplicates()
 
 
+#: What stands for a number that isn't finite: nothing sold, or no answer.
+NON_FINITE_REPLACEMENTS = {"sales": 0.0, "discount": 0.0, "profit": 0.0, "satisfaction_score": None, "promotion_response": None}
+
+
+def _non_finite(name: str) -> F.Column:
+    return F.col(name).isNotNull() & (F.isnan(name) | (F.abs(name) == float("inf")))
+
+
+def scrub_non_finite(raw: DataFrame) -> DataFrame:
+    """The raw lines with NaN and infinite numbers replaced; nulls and finite numbers stay."""
+    return raw.withColumns({
+        c: F.when(_non_finite(c), F.lit(new).cast("double")).otherwise(F.col(c)) for c, new in NON_FINITE_REPLACEMENTS.items()})
+
+
+def non_finite_values(raw: DataFrame) -> DataFrame:
+    """One row per value that :func:`scrub_non_finite` replaces; exact repeated lines count once."""
+    found = F.array(*(
+        F.when(_non_finite(c), F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("found"),
+                                        F.lit(new).cast("double").alias("replacement")))
+        for c, new in NON_FINITE_REPLACEMENTS.items()))
+    hit = raw.where(" or ".join(f"isnan({c}) or abs({c}) = double('inf')" for c in NON_FINITE_REPLACEMENTS)).dropDuplicates()
+    return hit.select("upload_id", "file_row", "company_id", F.explode(F.array_compact(found)).alias("value")).select(
+        "upload_id", "file_row", "value.column_name", "company_id", "value.found", "value.replacement")
+
+
 def distinct_file_rows(raw: DataFrame) -> DataFrame:
     """One row per (upload_id, file_row): such rows are copies of each other."""
     return raw.dropDuplicates(["upload_id", "file_row"])

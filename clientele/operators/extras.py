@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clientele.functions.stats import exact_quantiles, most_frequent, per_company, safe_corr
+from clientele.functions.stats import exact_quantiles, group_positions, most_frequent, per_company, safe_corr
 from clientele.operators.customers import CUSTOMER
 
 
@@ -87,6 +87,23 @@ def high_value_at_risk(c360: DataFrame, threshold: float = 0.5) -> DataFrame:
     return c360.where((F.col("value_tier") == "Premium") & (F.col("churn_score") > threshold))
 
 
+def at_risk_by_value(c360: DataFrame, threshold: float = 0.5, top: int = 10) -> DataFrame:
+    """Customers above ``threshold`` churn score, ranked by value within their company (ties: key).
+
+    Every row carries the company's count and total value at risk;
+    ``premium_position`` ranks the ``top`` first ones of the Premium tier.
+    """
+    order = [F.desc_nulls_last("clv"), F.col("customer_key")]
+    ranked = group_positions(c360.where(F.col("churn_score") > threshold), ["company_id"], order)
+    totals = ranked.groupBy("company_id").agg(F.count("*").alias("at_risk_count"), F.sum("clv").alias("at_risk_value"))
+    first = Window.partitionBy("company_id").orderBy("position")
+    premium = ranked.where(F.col("value_tier") == "Premium").select(*CUSTOMER, F.row_number().over(first).alias("premium_position"))
+    leading = premium.where(F.col("premium_position") <= top)  # a few rows a company
+    return ranked.join(per_company(totals), "company_id").join(leading, CUSTOMER, "left").select(
+        "company_id", F.col("position").cast("int").alias("position"), "customer_key", "customer_name", "churn_score", "clv",
+        "value_tier", "premium_position", "at_risk_count", "at_risk_value")
+
+
 def new_vs_repeat(metrics: DataFrame) -> DataFrame:
     """Customers and sales of one-order (new) and repeat customers per company."""
     kind = F.when(F.col("frequency") <= 1, "new").otherwise("repeat")

@@ -232,6 +232,40 @@ def signal_cycle(companies: DataFrame, spike: DataFrame, clv_drop: DataFrame, di
         "acted", F.col("fired") & ~F.col("suppressed"))
 
 
+def review_trail(c360: DataFrame, cycle: DataFrame, spike: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """What a review cycle did for each company of ``c360``, one row per step in order.
+
+    It perceives the customers, reasons about every signal, plans and acts on
+    those that fire (``items``: recommendations made), and observes earlier
+    recommendations, whose outcome is the ``result``.
+    """
+    text, number = F.lit(None).cast("string"), F.lit(None).cast("bigint")
+
+    def step(rank: F.Column, name: str, signal: F.Column = text, result: F.Column = text, items: F.Column = number) -> F.Column:
+        return F.struct(rank.cast("bigint").alias("rank"), F.lit(name).alias("step"), signal.alias("signal_type"),
+                        result.alias("result"), items.cast("bigint").alias("items"))
+
+    perceived = c360.groupBy("company_id").agg(F.count("*").alias("n"))
+    signal = F.col("signal_type")
+    place = F.array_position(F.array(*map(F.lit, ["churn_spike", *THROTTLED_SIGNALS])), signal)
+    result = F.when(F.col("acted"), "fired").when(F.col("fired"), "suppressed").otherwise("quiet")
+    made = F.coalesce("tiers", F.lit(1))
+    reasoned = cycle.where(place > 0).join(
+        spike.groupBy("company_id").agg(F.count("*").alias("tiers"), F.lit("churn_spike").alias("signal_type")),
+        ["company_id", "signal_type"], "left")
+    of_signal = F.array_compact(F.array(
+        step(3 * place, "reason", signal, result), F.when(F.col("acted"), step(3 * place + 1, "plan", signal)),
+        F.when(F.col("acted"), step(3 * place + 2, "act", signal, items=made))))
+    steps = (
+        perceived.select("company_id", step(F.lit(0), "perceive", items=F.col("n")).alias("s"), F.lit(0).cast("bigint").alias("rec_id"))
+        .union(reasoned.select("company_id", F.explode(of_signal), F.lit(0).cast("bigint")))
+        .union(outcomes.select("company_id", step(F.lit(100), "observe", F.lit("churn_spike"), F.col("outcome")), "rec_id"))
+        .join(perceived.select("company_id"), "company_id", "left_semi")
+    )
+    order = Window.partitionBy("company_id").orderBy("s.rank", "rec_id")
+    return steps.select("company_id", F.row_number().over(order).alias("position"), "s.step", "s.signal_type", "s.result", "s.items")
+
+
 # What to do about each kind of issue: a headline and the steps in order.
 ACTION_PLANS = {
     "churn_high_value": (

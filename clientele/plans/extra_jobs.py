@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clientele.operators import extras, series
-from clientele.plans import base
+from clientele.plans import base, runs
+from clientele.session import scratch_path
 
 
 def clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +109,14 @@ def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str]
     """Customers of chosen marketing channels, regions and segments with their value and churn risk."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     return extras.filter_customers(ws.c360, ws.clean, channels, regions, segments)
+
+
+def at_risk_by_value(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Customers likely to churn, ranked by value, with their company's count and total value at risk."""
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    return extras.at_risk_by_value(ws.c360, threshold)
+
+
+def report_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the management report, by default to a new folder of the shared one, and list its tables."""
+    return runs.run_report(spark, data_dir, out_dir or scratch_path(spark, "report"))

@@ -5,6 +5,9 @@ Layout below ``out_dir``:
 - ``clean_lines/company_id=..`` and ``rejected_lines/`` (reason per line),
 - ``customers/company_id=..`` (the wide customer table),
 - ``uploads/company_id=../upload_id=..`` and ``upload_catalog/`` (re-registering replaces),
+- ``scrubbed_lines/company_id=..`` (raw lines without NaN and infinite numbers),
+- ``report/`` (the management report: one CSV folder per table, replaced together),
+- ``cycle_trail/`` (the steps of each review cycle; read one back with :func:`cycle_trail`),
 - ``alert_settings/``, ``recommendations/`` and ``recommendation_targets/`` (every customer that a
   recommendation targets) (versioned: readers see one complete version),
 - ``analyses/`` (the analysis store), ``alert_log/``, ``metric_snapshots/``, ``agent_cycles/`` and
@@ -21,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clientele.operators import cleaning, customers, logs, ml, profiling, series, signals, views
+from clientele.operators import churn, cleaning, customers, logs, ml, profiling, series, signals, value, views
 from clientele.operators.logs import ts_literal
 from clientele.plans import base, model_jobs, signal_jobs
 from clientele.sources import csv_uploads, fs, store
@@ -71,22 +74,43 @@ def run_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return spark.read.parquet(path)
 
 
+def store_upload_lines(lines: DataFrame, out_dir: str) -> None:
+    """Keep the lines of every upload as they came; storing an upload again replaces its lines only."""
+    store.write_partitioned(lines, fs.join(out_dir, "uploads"), ["company_id", "upload_id"])
+
+
+def load_upload(spark: SparkSession, out_dir: str, company_id: int, upload_id: int) -> DataFrame:
+    """The stored lines of one upload, with the columns and types they came with.
+
+    Reads that upload's folder only.  No rows if the company has no such upload.
+    """
+    lines = SCHEMAS["order_lines"]
+    stored = spark.read.schema(lines).parquet(fs.join(out_dir, "uploads"))
+    return stored.where((F.col("company_id") == company_id) & (F.col("upload_id") == upload_id)).select(*lines.names)
+
+
 def run_register_uploads(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Store every usable upload's lines by company and upload, with its column catalog beside them.
+    """Store every upload's lines by company and upload, and the column catalog of the usable ones beside them.
 
-    Uploads with a critical validation issue are not stored.  Re-registering
-    an upload overwrites its own partition only.
+    Uploads with a critical validation issue have no catalog, so later jobs pass
+    them over.  Re-registering an upload overwrites its own partition only.
     """
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     uploads, lines = ws.raw("uploads"), ws.raw("order_lines")
+    store_upload_lines(lines, out_dir)
     usable = profiling.usable_uploads(uploads, profiling.validate_uploads(uploads, lines)).select("upload_id")
-    kept = lines.join(usable, "upload_id", "left_semi")
-    store.write_partitioned(kept, fs.join(out_dir, "uploads"), ["company_id", "upload_id"])
-    catalog = profiling.column_catalog(uploads, kept)
+    catalog = profiling.column_catalog(uploads, lines.join(usable, "upload_id", "left_semi"))
     store.write_partitioned(catalog, fs.join(out_dir, "upload_catalog"), ["company_id", "upload_id"])
     return spark.read.parquet(fs.join(out_dir, "upload_catalog"))
 
 
+def run_scrub_non_finite(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write all raw lines without NaN and infinite numbers; returns what was replaced."""
+    raw = base.Workspace(spark, data_dir).raw("order_lines")
+    store.write_partitioned(cleaning.scrub_non_finite(raw), fs.join(out_dir, "scrubbed_lines"), ["company_id"])
+    return cleaning.non_finite_values(raw)
+
+
 def run_alert_settings(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write the merged alert settings as a new version of the settings table."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
@@ -129,12 +153,34 @@ def run_churn_analysis(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return scored
 
 
+def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the management report as tables and return each one's name and rows.
+
+    All tables come from one state of the data and one churn model, and replace
+    the report before them together.
+    """
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    c360 = ws.c360
+    _, scored = model_jobs.train_churn_model(ws, model_jobs._features(ws), fs.join(out_dir, "models", "churn"))
+    counts = store.write_table_set({
+        "executive_summary": views.executive_summary(c360, ws.raw("companies")),
+        "tier_value_summary": value.tier_value_summary(ws.clv),
+        "risk_category_summary": churn.risk_category_summary(ws.scores, ws.clv),
+        "sales_forecast": series.sales_forecast(series.series_input(ws.clean)),
+        "business_recommendations": signals.business_recommendations(c360),
+        "customer_360": c360,
+        "churn_analysis": scored.select(*model_jobs.SCORE_COLUMNS, "in_holdout"),
+        "churn_model_metrics": ml.classification_metrics(scored),
+    }, fs.join(out_dir, "report"))
+    return spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
+
+
 def run_export_customer_features(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Export the customer table as CSV with a header, one folder per company, as a new complete version."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     rows = views.export_rows(ws.c360)
     path = fs.join(out_dir, "exports", "customers")
-    store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options={"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    store.write_version(rows, path, partition_cols=["company_id"], fmt="csv", options=store.CSV_OPTIONS)
     return rows
 
 
@@ -217,6 +263,8 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
         "company_id", F.lit("total_clv").alias("metric"), F.col("current").alias("value"),
         ts_literal(now).alias("recorded_at")).write.mode("append").parquet(fs.join(out_dir, "metric_snapshots"))
     result.join(cycles, "company_id").write.mode("append").parquet(fs.join(out_dir, "cycle_signals"))
+    trail = signals.review_trail(ws.c360, result, spike, signals.observe_outcomes(recs, ws.c360, now, targets=targets))
+    trail.join(cycles, "company_id").withColumn("logged_at", ts_literal(now)).write.mode("append").parquet(fs.join(out_dir, "cycle_trail"))
     found = result.groupBy("company_id").agg(F.count_if("fired").alias("signals_found"), F.count_if("acted").alias("actions_taken"))
     # Written last: a cycle that broke off is not counted as one.
     cycles.join(found, "company_id").select(
@@ -224,3 +272,10 @@ def run_signal_cycle(spark: SparkSession, data_dir: str, out_dir: str, now: dt.d
         ts_literal(now).alias("finished_at"), F.lit("completed").alias("status"), "signals_found", "actions_taken",
     ).write.mode("append").parquet(fs.join(out_dir, "agent_cycles"))
     return result
+
+
+def cycle_trail(spark: SparkSession, out_dir: str, cycle_id: int) -> DataFrame:
+    """The logged steps of one review cycle, in order; none if it broke off before its end."""
+    finished = spark.read.parquet(fs.join(out_dir, "agent_cycles")).select("cycle_id").distinct()
+    steps = spark.read.parquet(fs.join(out_dir, "cycle_trail")).where(F.col("cycle_id") == cycle_id)
+    return steps.join(finished, "cycle_id", "left_semi").orderBy("position")

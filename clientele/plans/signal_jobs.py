@@ -106,6 +106,15 @@ def signal_cycle(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEF
     return check_signals(ws, spike, recs, ws.raw("metric_snapshots"), now)
 
 
+def review_cycle_trail(spark: SparkSession, data_dir: str, now: dt.datetime = logs.DEFAULT_NOW) -> DataFrame:
+    """The steps of one review cycle per company, in order."""
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    recs = ws.raw("recommendations")
+    spike = ws.cut(signals.signal_churn_spike(ws.c360, recs, ws.raw("agent_cycles")), "churn-spike")
+    cycle = check_signals(ws, spike, recs, ws.raw("metric_snapshots"), now)
+    return signals.review_trail(ws.c360, cycle, spike, signals.observe_outcomes(recs, ws.c360, now))
+
+
 def action_plans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Action plan for every signal the review cycle fires, per company."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from clientele.operators import churn, logs, profiling
+from clientele.operators import churn, cleaning, extras, logs, profiling
 from clientele.plans import log_jobs, runs, upload_jobs
 from clientele.plans.base import Workspace
 from clientele.sources import store
@@ -24,9 +24,9 @@ def test_export_round_trip(spark, small, scratch):
     rows = runs.run_export_customer_features(spark, small, scratch)
     current = store.current_version(spark, os.path.join(scratch, "exports", "customers"))
     schema = rows.schema
-    back = spark.read.option("header", True).schema(
-        ",".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != "company_id")
-        + ", company_id bigint").csv(current).select(*rows.columns)
+    stored = ",".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields if f.name != "company_id")
+    back = spark.read.options(**store.CSV_OPTIONS).option("multiLine", True).schema(f"{stored}, company_id bigint").csv(current)
+    back = back.select(*rows.columns)
     assert back.count() == rows.count()
     assert back.exceptAll(rows).count() == 0
 
@@ -89,3 +89,53 @@ def test_a_large_partition_is_written_by_several_tasks(spark, scratch):
     written = spark.read.parquet(f"{scratch}/lines")
     assert written.count() == written.select("id").distinct().count() == 200_000
     assert written.where("company_id = 7").select(F.input_file_name()).distinct().count() > 1
+
+
+def test_table_sets_keep_text_as_it_was_and_switch_together(spark, scratch):
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, "  a "), (4, 'say "hi", \\ no\nmore\t'), (5, "\\n")], "id int, note string")
+    assert store.write_table_set({"notes": texts, "none": texts.limit(0)}, scratch) == {"notes": 5, "none": 0}
+    assert sorted(store.read_from_set(spark, scratch, "notes", texts.schema).collect()) == sorted(texts.collect())
+    empty = os.path.join(store.current_version(spark, scratch), "none")
+    assert any(open(os.path.join(empty, f)).read() == "id,note\n" for f in os.listdir(empty) if f.endswith(".csv"))
+    broken = texts.withColumn("note", F.raise_error(F.lit("stop")).cast("string"))
+    try:
+        store.write_table_set({"notes": texts.limit(1), "none": broken}, scratch)
+    except Exception as stopped:
+        assert "stop" in str(stopped)
+    assert store.read_from_set(spark, scratch, "notes", texts.schema).count() == 5
+
+
+def test_a_stored_upload_loads_as_it_came(spark, odd, scratch):
+    lines = Workspace(spark, odd).raw("order_lines")
+    runs.store_upload_lines(lines, scratch)
+    company, upload = lines.groupBy("company_id", "upload_id").count().orderBy(F.desc("count")).first()[:2]
+    loaded = runs.load_upload(spark, scratch, company, upload)
+    want = lines.where((F.col("upload_id") == upload) & (F.col("company_id") == company))
+    assert loaded.schema.names == lines.schema.names
+    assert loaded.exceptAll(want).count() == want.exceptAll(loaded).count() == 0 < want.count()
+    assert len(loaded.inputFiles()) and "PartitionFilters: [isnotnull(company_id" in loaded._jdf.queryExecution().toString()
+    assert runs.load_upload(spark, scratch, company + 1, upload).count() == 0
+
+
+def test_non_finite_numbers_are_listed_and_replaced(spark):
+    # Made-up lines: only the columns that are scrubbed matter.
+    inf, nan = float("inf"), float("nan")
+    rows = [(1, 1, 9, nan, -inf, 0.5, inf, None), (1, 1, 9, nan, -inf, 0.5, inf, None), (1, 2, 9, 1.0, None, 0.0, 3.0, nan)]
+    raw = spark.createDataFrame(rows, "upload_id long, file_row long, company_id long, sales double, discount double, "
+                                      "profit double, satisfaction_score double, promotion_response double")
+    found = {(r.file_row, r.column_name): (r.found, r.replacement) for r in cleaning.non_finite_values(raw).collect()}
+    assert found == {(1, "sales"): ("NaN", 0.0), (1, "discount"): ("-Infinity", 0.0), (1, "satisfaction_score"): ("Infinity", None),
+                     (2, "promotion_response"): ("NaN", None)}
+    scrubbed = cleaning.scrub_non_finite(raw)
+    assert scrubbed.count() == 3 and cleaning.non_finite_values(scrubbed).count() == 0
+
+
+def test_customers_at_risk_are_ranked_with_totals(spark):
+    rows = [(1, f"C{i}", "n", 0.5 + i / 100, [None, 5.0, 7.0, 7.0][i % 4], ["Premium", "Low"][i % 2]) for i in range(30)] + [
+        (2, "C0", "n", 0.2, 1.0, "Premium")]
+    c360 = spark.createDataFrame(rows, "company_id long, customer_key string, customer_name string, churn_score double, clv double, value_tier string")
+    got = extras.at_risk_by_value(c360).orderBy("position").collect()
+    want = sorted((r for r in rows if r[3] > 0.5), key=lambda r: (-(r[4] or -1), r[1]))
+    assert [r.customer_key for r in got] == [r[1] for r in want] and [r.position for r in got] == list(range(1, 30))
+    assert [r.customer_key for r in got if r.premium_position] == [r[1] for r in want if r[5] == "Premium"][:10]
+    assert {(r.at_risk_count, r.at_risk_value) for r in got} == {(29, sum(r[4] or 0 for r in want))}
