@@ -52,29 +52,35 @@ def _features(docs: DataFrame, text: Column) -> DataFrame:
     return PipelineModel(stages).transform(rows).drop("_structure", "_words", "_counts", "_hashed")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 42):
-    """The model, from labelled rows (``doc_id, quality``); null labels and ids teach nothing."""
+def fit_quality(docs: DataFrame, labels: DataFrame, seed: int = 42, training_rows: int = TRAINING_ROWS):
+    """The model, from at most ``training_rows`` labelled rows (``doc_id, quality``); null labels and ids teach nothing."""
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("quality").alias("label"))
-        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(TRAINING_ROWS)
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(training_rows)
     )
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = _features(texts, F.col("text")).select("_features", F.col("label").cast("double").alias("label"))
     machine = FMClassifier(
-        featuresCol="_features", labelCol="label", factorSize=FACTORS, maxIter=60, stepSize=0.1, regParam=1e-4, seed=seed,
+        featuresCol="_features", labelCol="label", factorSize=FACTORS, maxIter=150, stepSize=0.05, regParam=1e-4, seed=seed,
     )
     return machine.fit(rows.repartition(4))
 
 
 def score_quality(docs: DataFrame, model) -> DataFrame:
-    """``row, score``: each input row as a struct, and how likely its text is good, from 0 to 1."""
+    """``row, score``: each input row as a struct, and how likely its text is good, from 0 to 1.
+
+    Null and empty texts get a score like any other, that of a text without words.
+    """
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
     scored = model.transform(_features(rows, F.col("text")).drop("text"))
     return scored.select("row", vector_to_array("probability")[1].alias("score"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least_score: float = 0.5) -> DataFrame:
-    """The documents that a model trained on ``labels`` scores at ``least_score`` or more."""
+    """The documents that a model trained on ``labels`` scores at ``least_score`` or more.
+
+    Null and empty texts stay or go by their score, too.
+    """
     scored = score_quality(docs, fit_quality(docs, labels)).where(F.col("score") >= least_score)
     return scored.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
