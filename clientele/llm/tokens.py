@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words remembered by one worker before it starts afresh; bounds its memory.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 #: Characters of text encoded at once; a longer text is a batch of its own.
 BATCH_CHARS = 2_000_000
 
