@@ -6,7 +6,8 @@ their leading principal coordinates lie, and the sorted sequence is cut into
 intervals.  Pairs of runs of intervals whose bounding boxes are farther apart are
 skipped, then pairs of intervals within the other runs; what is left is joined by
 halving the intervals again and again, with the same test, until small blocks are
-left to compare.
+left to compare.  Equal vectors of a label take part once, with their number, so
+that a vector with many copies costs no more than any other.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clientele.llm.components import connected_components
+from clientele.llm.hot_keys import join_groups
 from clientele.session import shared_dir
 
 #: Leading principal coordinates that order and bound the vectors.
@@ -62,7 +64,7 @@ def _principal_axes(vectors: DataFrame, dims: int) -> np.ndarray:
 
 
 def _intervals(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
-    """One row per interval of the grid order: its group, bounding box, ids and unit vectors."""
+    """One row per interval of the grid order: its group, bounding box, numbers, copies and unit vectors."""
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -80,7 +82,7 @@ def _intervals(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
             return {
                 "label": rows["label"].iloc[0], "dims": units.shape[1],
                 "low": spots.min(axis=0).tolist(), "high": spots.max(axis=0).tolist(),
-                "rows": rows["row"].tolist(), "units": units.tobytes(),
+                "rows": rows["row"].tolist(), "copies": rows["copies"].tolist(), "units": units.tobytes(),
             }
 
         for frame in frames:
@@ -90,11 +92,13 @@ def _intervals(vectors: DataFrame, axes: np.ndarray, width: float) -> DataFrame:
                 yield pd.DataFrame(found)
 
     label = vectors.schema["label"].dataType.simpleString()
-    placed = vectors.mapInPandas(place, f"row long, label {label}, vector array<double>, cell array<int>")
+    placed = vectors.mapInPandas(place, f"row long, label {label}, vector array<double>, copies long, cell array<int>")
     order = ["label", F.size("vector"), "cell", "row"]
     return (
-        placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "label", "vector")
-        .mapInPandas(cut, f"label {label}, dims int, low array<double>, high array<double>, rows array<long>, units binary")
+        placed.repartitionByRange(*order).sortWithinPartitions(*order).select("row", "label", "vector", "copies")
+        .mapInPandas(
+            cut, f"label {label}, dims int, low array<double>, high array<double>, rows array<long>, copies array<long>, units binary"
+        )
     )
 
 
@@ -128,8 +132,12 @@ def _near_intervals(parts: DataFrame, limit: float) -> DataFrame:
     )
 
 
-def _join_blocks(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float, same: bool) -> tuple[np.ndarray, ...]:
-    """Links found for each vector of ``a`` and ``b``, and for each position the smallest one of its group."""
+def _join_blocks(a: np.ndarray, b: np.ndarray, copies_a: np.ndarray, copies_b: np.ndarray, axes: np.ndarray,
+                 cosine: float, same: bool) -> tuple[np.ndarray, ...]:
+    """Links found for each vector of ``a`` and ``b``, and for each position the smallest one of its group.
+
+    A link to a vector counts as often as the vector has copies.
+    """
     count_a, count_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     group = np.arange(len(a) + (0 if same else len(b)))
     shift = 0 if same else len(a)
@@ -152,8 +160,8 @@ def _join_blocks(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float,
         near = a[a0:a1] @ b[b0:b1].T >= cosine
         if same:
             near &= np.arange(a0, a1)[:, None] < np.arange(b0, b1)[None, :]
-        count_a[a0:a1] += near.sum(1)
-        count_b[b0:b1] += near.sum(0)
+        count_a[a0:a1] += near @ copies_b[b0:b1]
+        count_b[b0:b1] += copies_a[a0:a1] @ near
         for i in np.flatnonzero(near.any(1)):
             linked = group[b0 + shift + np.flatnonzero(near[i])]
             together = np.unique(np.append(linked, group[a0 + i]))
@@ -162,12 +170,29 @@ def _join_blocks(a: np.ndarray, b: np.ndarray, axes: np.ndarray, cosine: float,
     return count_a, count_b, group
 
 
+def _members(vectors: DataFrame, classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``row, first_id, links``: every vector that links, the least id of its equals, and its number of links."""
+    totals = links.groupBy("class").agg(F.sum("links").alias("others"))
+    linked = (
+        classes.join(totals, "class", "left")
+        .withColumn("links", F.coalesce("others", F.lit(0)) + F.col("copies") - 1).where("links > 0")
+    )
+    alone = linked.where("copies = 1").select(F.col("first_id").alias("row"), "first_id", "links")
+    # Two hashes with different seeds stand for label and vector, so that vectors are not shuffled again.
+    twin = [F.xxhash64("label", "vector").alias("key"), F.xxhash64(F.lit(1), "label", "vector").alias("key_b")]
+    copied = linked.where("copies > 1").select(*twin, "first_id", "links", "copies")
+    n_rows = classes.agg(F.sum("copies")).first()[0] or 0
+    return alone.union(
+        join_groups(vectors.select(*twin, "row"), copied, ["key", "key_b"], "copies", n_rows).select("row", "first_id", "links")
+    )
+
+
 def vector_components(vectors: DataFrame, min_cosine: float = 0.98, id_col: str = "vec_id",
                       vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """``vec_id, n_links, component_id, kept``: one row per vector.
 
     Vectors of equal, non-null label and equal length link at a cosine of at
-    least ``min_cosine`` in double precision.  Null and zero vectors and those
+    least ``min_cosine`` in double precision; equal vectors always link.  Null and zero vectors and those
     with null or non-finite components link with nothing.  Rows that repeat an
     id are vectors of their own; their links count for the id as a whole.
     """
@@ -182,28 +207,35 @@ def vector_components(vectors: DataFrame, min_cosine: float = 0.98, id_col: str
     )
     axes = _principal_axes(usable, GRID_DIMS)
     width = float(np.sqrt(2 - 2 * min_cosine)) or 1e-9
+    classes = (
+        usable.groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("row").alias("first_id"))
+        .withColumn("class", F.monotonically_increasing_id()).checkpoint()
+    )
+    different = classes.select(F.col("class").alias("row"), "label", "vector", "copies")
     # Numbers rise along the grid order, so that runs of intervals lie close together.
-    parts = _intervals(usable, axes, width).withColumn("part", F.monotonically_increasing_id()).checkpoint()
+    parts = _intervals(different, axes, width).withColumn("part", F.monotonically_increasing_id()).checkpoint()
     pairs = _near_intervals(parts, 2 - 2 * min_cosine + _SLACK)
-    held = parts.select("part", "dims", "rows", "units")
-    joined = pairs.join(held, "part").join(
-        held.select(F.col("part").alias("part_b"), F.col("rows").alias("rows_b"), F.col("units").alias("units_b")), "part_b"
-    )
+    held = parts.select("part", "dims", "rows", "copies", "units")
+    second = parts.select(*(F.col(c).alias(f"{c}_b") for c in ("part", "rows", "copies", "units")))
+    joined = pairs.join(held, "part").join(second, "part_b")
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for r in frame.itertuples(index=False):
                 a, b = (np.frombuffer(u).reshape(-1, r.dims) for u in (r.units, r.units_b))
                 same = r.part == r.part_b
-                count_a, count_b, group = _join_blocks(a, b, axes, min_cosine, same)
+                count_a, count_b, group = _join_blocks(a, b, np.asarray(r.copies), np.asarray(r.copies_b), axes, min_cosine, same)
                 rows = np.asarray(r.rows) if same else np.concatenate([r.rows, r.rows_b])
                 links = count_a + count_b if same else np.concatenate([count_a, count_b])
                 found = links > 0
-                yield pd.DataFrame({"row": rows[found], "head": rows[group[found]], "links": links[found]})
-
-    links = joined.mapInPandas(search, "row long, head long, links long").checkpoint()
-    counts = links.groupBy(F.col("row").alias("node")).agg(F.sum("links").alias("n_links"))
-    found = counts.join(connected_components(links.select("row", "head")), "node", "left")
+                yield pd.DataFrame({"class": rows[found], "head": rows[group[found]], "links": links[found]})
+
+    links = joined.mapInPandas(search, "class long, head long, links long").checkpoint()
+    firsts = classes.select("class", "first_id")
+    between = links.join(firsts, "class").join(firsts.toDF("head", "head_id"), "head").select("first_id", "head_id")
+    members = _members(usable, classes, links).checkpoint()
+    counts = members.groupBy(F.col("row").alias("node")).agg(F.sum("links").alias("n_links"))
+    found = counts.join(connected_components(between.union(members.select("row", "first_id"))), "node", "left")
     component = F.coalesce(F.col("component").cast(kind), "vec_id")
     return ids.join(found, F.col("vec_id") == F.col("node"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -168,6 +168,18 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert epsilon_join.vector_components(table.limit(0)).count() == 0
 
 
+def test_equal_vectors_and_repeated_ids_link(spark, monkeypatch):
+    monkeypatch.setattr(epsilon_join, "INTERVAL", 8)
+    near, far = [1.0, 0.05, 0.0], [0.0, 0.0, -3.0]
+    rows = [(i, [2.0, 0.0, 0.0], "a", 1) for i in range(10, 40)] + [(5, near, "a", 1), (6, near, "a", 1), (7, far, "a", 1)]
+    rows += [(50, far, "a", 1), (50, [0.0, 1.0, 0.0], "a", 1), (51, [0.0, 1.0, 0.0], "a", 1), (52, near, "b", 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, copies int")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in epsilon_join.vector_components(table).collect()}
+    expected = {i: (31, 5) for i in [5, 6, *range(10, 40)]}
+    # Number 50 names two vectors: its links count together, and it holds both their groups together.
+    assert got == expected | {7: (1, 7), 50: (2, 7), 51: (1, 7), 52: (0, 52)}
+
+
 def test_shared_lines_match_brute_force(docs, rows, nothing):
     lines = {r[0]: (r[1] or "").split("\n") for r in rows}
     key = lambda line: line.strip(" \t\n\x0b\x0c\r").encode().lower()  # lower-cases A-Z alone
