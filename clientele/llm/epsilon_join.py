@@ -234,10 +234,15 @@ def vector_components(vectors: DataFrame, min_cosine: float = 0.98, id_col: str
     firsts = classes.select("class", "first_id")
     between = links.join(firsts, "class").join(firsts.toDF("head", "head_id"), "head").select("first_id", "head_id")
     members = _members(usable, classes, links).checkpoint()
-    counts = members.groupBy(F.col("row").alias("node")).agg(F.sum("links").alias("n_links"))
-    found = counts.join(connected_components(between.union(members.select("row", "first_id"))), "node", "left")
+    counts = members.groupBy("row").agg(
+        F.sum("links").alias("n_links"), F.min("first_id").alias("low"), F.max("first_id").alias("high")
+    )
+    # Only the first of equal vectors is a node; an id of several different vectors joins their groups.
+    shared = members.join(counts.where("low < high").select("row", "low"), "row").select("first_id", "low")
+    groups = connected_components(between.union(shared))
+    found = counts.join(groups, F.col("low") == F.col("node"), "left").withColumn("component", F.coalesce("component", "low"))
     component = F.coalesce(F.col("component").cast(kind), "vec_id")
-    return ids.join(found, F.col("vec_id") == F.col("node"), "left").select(
+    return ids.join(found, F.col("vec_id") == F.col("row"), "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
         F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"),
     )
