@@ -16,11 +16,12 @@ from clientele.streaming.common import current_rows, run_available, write_change
 KEY = ["company_id", "order_id", "product_key"]
 
 
-def _prior(spark: SparkSession, path: str, companies: list[int], epoch_id: int, cols: list[str]) -> DataFrame | None:
-    """Rows written by earlier epochs for the given companies (partition-pruned), or None."""
+def _prior(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int, cols: list[str]) -> DataFrame | None:
+    """Rows written by earlier epochs for the batch's companies (partition-pruned), or None."""
     if not fs.exists(spark, path):
         return None
     df = spark.read.parquet(path)
+    companies = [r.company_id for r in batch.select("company_id").distinct().collect()]
     return df.where(F.col("company_id").isin(companies) & (F.col("epoch") < epoch_id)).select(*cols)
 
 
@@ -35,8 +36,7 @@ def ingest_batch(batch: DataFrame, epoch_id: int, out_dir: str) -> DataFrame:
     spark = batch.sparkSession
     clean_dir, reject_dir = fs.join(out_dir, "clean_lines"), fs.join(out_dir, "quarantine")
     fresh = cleaning.clean_order_lines(batch).withColumn("epoch", F.lit(epoch_id))
-    companies = [r.company_id for r in fresh.select("company_id").distinct().collect()]
-    prior = _prior(spark, clean_dir, companies, epoch_id, KEY)
+    prior = _prior(spark, clean_dir, batch, epoch_id, KEY)
     if prior is not None:
         seen = [fresh[k].eqNullSafe(prior[k]) for k in KEY]  # a missing product is a key like any other
         fresh = fresh.join(prior, reduce(and_, seen), "left_anti")
