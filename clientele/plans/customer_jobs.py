@@ -17,7 +17,7 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer with order, sales, product and service totals."""
     ws = base.Workspace(spark, data_dir)
-    return customers.customer_rollup(ws.clean)
+    return customers.customer_rollup(ws.lines)
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def recent_activity_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_relative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value relative to the main region's mean line sale."""
-    ws = base.Workspace(spark, data_dir)
-    return customers.region_relative_spend(ws.clean, ws.metrics)
+    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    return customers.region_relative_spend(ws.lines, ws.metrics)
 
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:

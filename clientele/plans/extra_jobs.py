@@ -64,7 +64,7 @@ def new_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines joined with their customer's key metrics."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    return extras.transactions_with_customer_features(ws.clean, ws.c360)
+    return extras.transactions_with_customer_features(ws.lines, ws.c360)
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def distinct_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_every_nth(spark: SparkSession, data_dir: str) -> DataFrame:
     """About thirty evenly spaced forecast days per company."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    return extras.forecast_every_nth(series.sales_forecast(series.series_input(ws.clean)))
+    return extras.forecast_every_nth(series.sales_forecast(ws.days))
 
 
 def json_details_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str]
                      regions: Sequence[str] | None = ("north", "south"), segments: Sequence[str] | None = None) -> DataFrame:
     """Customers of chosen marketing channels, regions and segments with their value and churn risk."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    return extras.filter_customers(ws.c360, ws.clean, channels, regions, segments)
+    return extras.filter_customers(ws.c360, ws.lines, channels, regions, segments)
 
 
 def at_risk_by_value(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:

@@ -12,7 +12,7 @@ from clientele.plans import base
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per customer with every upload-time feature."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    return customers.customer_features(ws.clean, ws.metrics)
+    return customers.customer_features(ws.lines, ws.metrics)
 
 
 def export_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def build_state(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = base.Workspace(spark, data_dir, shared_customers=True)
     live_clv = ws.clv.groupBy("company_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit("clv"))
     live_churn = ws.scores.groupBy("company_id").agg(F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit("churn"))
-    live_fc = series.sales_forecast(series.series_input(ws.clean)).groupBy("company_id").agg(
+    live_fc = series.sales_forecast(ws.days).groupBy("company_id").agg(
         F.count(F.lit(1)).alias("rows")).withColumn("input", F.lit("sales_forecast"))
     live = live_clv.unionByName(live_churn).unionByName(live_fc).withColumn("source", F.lit("live"))
     stored = logs.latest_analysis(ws.raw("analysis_results")).select(

@@ -82,12 +82,12 @@ def clv_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def clv_evaluation(spark: SparkSession, data_dir: str, horizon_days: int = 365) -> DataFrame:
     """Out-of-time check: CLV predicted from lines before the last year against that year's actual sales."""
     ws = base.Workspace(spark, data_dir)
-    before, after = value.holdout_pairs(ws.clean, horizon_days)
-    m = customers.customer_metrics(customers.customer_rollup(before), customers.company_as_of(before))
+    before, after = value.holdout_pairs(ws.lines, horizon_days)
+    m = ws.cut(customers.customer_metrics(customers.customer_rollup(before), customers.company_as_of(before)), "customers-before")
     pred = value.predicted_clv(m, horizon_months=12, outlier_handling="none")
     pairs = pred.select("company_id", "customer_key", F.col("predicted_clv").alias("predicted")).join(
         after, ["company_id", "customer_key"], "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
-    return value.clv_evaluation(pairs)
+    return value.clv_evaluation(ws.cut(pairs, "pairs"))
 
 
 def clv_report(spark: SparkSession, data_dir: str) -> DataFrame:

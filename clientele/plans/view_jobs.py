@@ -47,7 +47,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_channel_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CLV per channel and region with the best marked."""
     ws = base.Workspace(spark, data_dir, shared_customers=True)
-    return views.best_channel_region(ws.clean, ws.c360)
+    return views.best_channel_region(ws.lines, ws.c360)
 
 
 def tenure_band_clv(spark: SparkSession, data_dir: str) -> DataFrame:
