@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from clientele.operators import customers
+from clientele.operators import customers, profiling
 from clientele.plans import customer_jobs, extra_jobs, sales_jobs, value_jobs
 
 
@@ -30,3 +30,14 @@ def test_rollup_counts_ids_and_keeps_customers_without_company(spark):
     got = {r.company_id: (r.customer_name, r.total_orders, r.unique_products, r.preferred_category, r.preferred_sub_category, r.total_sales)
            for r in rollup.collect()}
     assert got == {1: ("Old", 3, 2, "x", "r", 4.0), None: ("None", 1, 1, "z", "z", 1.0)}
+
+
+def test_catalog_shuffles_only_the_first_rows_of_an_upload(spark, capsys):
+    lines = spark.createDataFrame([(1, n, f"v{n}") for n in (4, 2, 2, 9, 3, 7)], "upload_id long, file_row long, customer_name string")
+    uploads = spark.sql("select 1L upload_id, 5L company_id, 'a.csv' file_name, timestamp_ntz'2024-01-01' uploaded_at")
+    catalog = profiling.column_catalog(uploads, lines)
+    assert catalog.where("column_name = 'customer_name'").first().head_values == ["v2", "v3", "v4"]
+    capsys.readouterr()
+    catalog.explain()
+    before_ranking = capsys.readouterr().out.split("WindowGroupLimit")[-1].split("Scan")[0]
+    assert "Exchange" not in before_ranking
