@@ -22,19 +22,19 @@ def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency, tenure and value metrics per customer."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.value_workspace(spark, data_dir)
     return ws.metrics.select(*customers.CUSTOMER, *customers.METRIC_COLUMNS)
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quintile RFM scores per company and the named segment."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.value_workspace(spark, data_dir)
     return customers.rfm_scores(ws.metrics)
 
 
 def rfm_fixed_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """RFM scores on fixed thresholds with a three-digit code and label."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.value_workspace(spark, data_dir)
     return customers.rfm_fixed_scores(ws.metrics)
 
 
@@ -58,13 +58,13 @@ def region_relative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based churn labels per customer."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.value_workspace(spark, data_dir)
     return customers.churn_labels(ws.metrics)
 
 
 def bootstrap_clv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload-time CLV, discounted CLV, value tier and high-spender flag."""
-    ws = base.Workspace(spark, data_dir)
+    ws = base.value_workspace(spark, data_dir)
     return customers.bootstrap_clv(ws.metrics)
 
 

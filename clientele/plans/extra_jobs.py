@@ -14,12 +14,12 @@ from clientele.session import scratch_path
 
 def clv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, mean, median and total CLV per company with per-tier maps."""
-    return extras.clv_summary(base.Workspace(spark, data_dir, shared_customers=True).c360)
+    return extras.clv_summary(base.value_workspace(spark, data_dir, shared_customers=True).c360)
 
 
 def tier_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and shares per value tier and per risk category."""
-    c360 = base.Workspace(spark, data_dir, shared_customers=True).c360
+    c360 = base.value_workspace(spark, data_dir, shared_customers=True).c360
     return extras.tier_counts(c360, "value_tier").unionByName(extras.tier_counts(c360, "risk_category"))
 
 
@@ -43,12 +43,12 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outreach_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk customers per outreach bucket."""
-    return extras.outreach_by_value(base.Workspace(spark, data_dir, shared_customers=True).c360)
+    return extras.outreach_by_value(base.value_workspace(spark, data_dir, shared_customers=True).c360)
 
 
 def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean retention per value tier."""
-    return extras.retention_by_segment(base.Workspace(spark, data_dir, shared_customers=True).c360)
+    return extras.retention_by_segment(base.value_workspace(spark, data_dir, shared_customers=True).c360)
 
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
     """New against repeat customers per company."""
-    return extras.new_vs_repeat(base.Workspace(spark, data_dir, shared_customers=True).metrics)
+    return extras.new_vs_repeat(base.value_workspace(spark, data_dir, shared_customers=True).metrics)
 
 
 def transactions_with_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def json_details_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value tiers with churn scores."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True)
     return extras.segment_view(ws.clv, ws.scores)
 
 
@@ -101,7 +101,7 @@ def distinct_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_tenure_range(spark: SparkSession, data_dir: str, low: float = 1.0, high: float = 3.0) -> DataFrame:
     """Customers whose tenure in years lies in [low, high]."""
-    return base.Workspace(spark, data_dir, shared_customers=True).c360.where(F.col("tenure_years").between(low, high))
+    return base.value_workspace(spark, data_dir, shared_customers=True, names=True).c360.where(F.col("tenure_years").between(low, high))
 
 
 def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str] | None = ("web", "email"),
@@ -113,7 +113,7 @@ def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str]
 
 def at_risk_by_value(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Customers likely to churn, ranked by value, with their company's count and total value at risk."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True, names=True)
     return extras.at_risk_by_value(ws.c360, threshold)
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clientele.operators import customers, profiling
-from clientele.plans import customer_jobs, extra_jobs, sales_jobs, value_jobs
+from clientele.plans import base, customer_jobs, extra_jobs, sales_jobs, value_jobs, view_jobs
 
 
 @pytest.mark.parametrize("job", [
@@ -41,3 +41,19 @@ def test_catalog_shuffles_only_the_first_rows_of_an_upload(spark, capsys):
     catalog.explain()
     before_ranking = capsys.readouterr().out.split("WindowGroupLimit")[-1].split("Scan")[0]
     assert "Exchange" not in before_ranking
+
+
+@pytest.mark.parametrize("job", [value_jobs.clv_evaluation, view_jobs.customer_360])
+def test_lines_are_written_without_what_the_job_never_reads(spark, small, monkeypatch, job):
+    written, cut = {}, base.Workspace.cut
+    monkeypatch.setattr(base.Workspace, "cut", lambda ws, df, name: written.setdefault(name, cut(ws, df, name)))
+    job(spark, small)
+    assert not {"category", "sub_category", "quantity", "discount", "support_contacts"} & set(written["lines"].columns)
+
+
+def test_rollup_reads_the_sources_of_the_wanted_columns_only(spark):
+    lines = spark.createDataFrame([(1, "a", "o1", "2024-01-01", 2.0, 1.0), (1, "a", "o2", "2024-01-03", 3.0, 1.0)],
+                                  "company_id long, customer_key string, order_id string, order_day string, sales double, profit double")
+    rollup = customers.customer_rollup(lines, customers.VALUE_COLUMNS)
+    assert rollup.columns == customers.VALUE_COLUMNS
+    assert [tuple(r) for r in rollup.collect()] == [(1, "a", 2, "2024-01-01", "2024-01-03", 5.0, 2.0)]
