@@ -53,7 +53,7 @@ def retention_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium customers above 0.5 churn score."""
-    return extras.high_value_at_risk(base.Workspace(spark, data_dir, shared_customers=True).c360)
+    return extras.high_value_at_risk(base.value_workspace(spark, data_dir, shared_customers=True, names=True).c360)
 
 
 def new_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
