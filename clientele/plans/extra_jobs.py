@@ -63,7 +63,7 @@ def new_vs_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_with_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lines joined with their customer's key metrics."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True, line_columns=["product_key"])
     return extras.transactions_with_customer_features(ws.lines, ws.c360)
 
 
