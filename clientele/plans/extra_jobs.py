@@ -107,7 +107,7 @@ def filter_tenure_range(spark: SparkSession, data_dir: str, low: float = 1.0, hi
 def filter_customers(spark: SparkSession, data_dir: str, channels: Sequence[str] | None = ("web", "email"),
                      regions: Sequence[str] | None = ("north", "south"), segments: Sequence[str] | None = None) -> DataFrame:
     """Customers of chosen marketing channels, regions and segments with their value and churn risk."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True, line_columns=["region", "segment", "marketing_channel"])
     return extras.filter_customers(ws.c360, ws.lines, channels, regions, segments)
 
 

@@ -43,7 +43,7 @@ def test_catalog_shuffles_only_the_first_rows_of_an_upload(spark, capsys):
     assert "Exchange" not in before_ranking
 
 
-@pytest.mark.parametrize("job", [value_jobs.clv_evaluation, signal_jobs.signal_cycle, view_jobs.customer_360])
+@pytest.mark.parametrize("job", [value_jobs.clv_evaluation, signal_jobs.signal_cycle, extra_jobs.filter_customers, view_jobs.customer_360])
 def test_lines_are_written_without_what_the_job_never_reads(spark, small, monkeypatch, job):
     written, cut = {}, base.Workspace.cut
     monkeypatch.setattr(base.Workspace, "cut", lambda ws, df, name: written.setdefault(name, cut(ws, df, name)))
