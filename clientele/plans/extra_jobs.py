@@ -30,7 +30,7 @@ def year_month_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of average order values per company."""
-    return extras.transaction_distribution(base.Workspace(spark, data_dir, shared_customers=True).metrics)
+    return extras.transaction_distribution(base.value_workspace(spark, data_dir, shared_customers=True).metrics)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
