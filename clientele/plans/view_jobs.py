@@ -46,7 +46,7 @@ def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_channel_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CLV per channel and region with the best marked."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True, line_columns=["region", "marketing_channel"])
     return views.best_channel_region(ws.lines, ws.c360)
 
 
