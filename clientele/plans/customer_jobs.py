@@ -52,7 +52,7 @@ def recent_activity_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_relative_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average order value relative to the main region's mean line sale."""
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    ws = base.value_workspace(spark, data_dir, shared_customers=True, line_columns=["region"])
     return customers.region_relative_spend(ws.lines, ws.metrics)
 
 
