@@ -159,7 +159,8 @@ def run_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     All tables come from one state of the data and one churn model, and replace
     the report before them together.
     """
-    ws = base.Workspace(spark, data_dir, shared_customers=True)
+    columns = [c for c in customers.ROLLUP_COLUMNS if c not in ("preferred_category", "preferred_sub_category")]
+    ws = base.Workspace(spark, data_dir, shared_customers=True, columns=columns, line_columns=())
     c360 = ws.c360
     _, scored = model_jobs.train_churn_model(ws, model_jobs._features(ws), fs.join(out_dir, "models", "churn"))
     counts = store.write_table_set({
